@@ -35,6 +35,23 @@ class KeyedTable:
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch={_safe_id(batch_id)}")
 
+    def merge_batches(self, rows: DataFrame, batch_col: str) -> None:
+        """Merge many batches in one job, one part per value of ``batch_col``.
+
+        Only the parts present in ``rows`` are replaced (dynamic partition
+        overwrite), so each batch behaves as if merged on its own.
+        """
+        spark = rows.sparkSession
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            rows.withColumnRenamed(batch_col, "batch").write.mode("overwrite").partitionBy(
+                "batch"
+            ).parquet(self.path)
+        finally:
+            spark.conf.set(key, previous)
+
     def read(self) -> DataFrame:
         try:
             parts = self.spark.read.parquet(self.path)

@@ -6,36 +6,60 @@ refuse files whose layout drifted.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES = {
+    "BIGINT": LongType(), "INT": IntegerType(), "STRING": StringType(), "DOUBLE": DoubleType(),
+    "BOOLEAN": BooleanType(), "DATE": DateType(), "TIMESTAMP_NTZ": TimestampNTZType(),
+}
+
+
+def _schema(ddl: str) -> StructType:
+    """A schema from ``name TYPE, ...`` text, built without a running session."""
+    fields = []
+    for part in ddl.split(","):
+        name, typ = part.split()
+        fields.append(StructField(name, _TYPES[typ], True))
+    return StructType(fields)
 
-SUBMISSIONS = StructType.fromDDL(
+SUBMISSIONS = _schema(
     "submission_id BIGINT, user_handle STRING, thread_id BIGINT, "
     "submitted_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, channel STRING, "
     "lang STRING, text STRING"
 )
-TRAINING_TEXTS = StructType.fromDDL(
+TRAINING_TEXTS = _schema(
     "text_id BIGINT, text STRING, label STRING, lang STRING, source STRING, "
     "labelled_at TIMESTAMP_NTZ"
 )
-PREDICTION_LOG = StructType.fromDDL(
+PREDICTION_LOG = _schema(
     "eval_id BIGINT, run_name STRING, text_id BIGINT, label INT, prediction INT, "
     "score DOUBLE, scored_at TIMESTAMP_NTZ"
 )
-REVIEW_FACTS = StructType.fromDDL(
+REVIEW_FACTS = _schema(
     "record_id BIGINT, product_category STRING, store_region STRING, device STRING, "
     "verified BOOLEAN, stars INT, price_eur DOUBLE, helpful_votes BIGINT, "
     "review_chars INT, posted_on DATE, recommend STRING"
 )
-REGRESSION_FITS = StructType.fromDDL(
+REGRESSION_FITS = _schema(
     "fit_id BIGINT, model_name STRING, record_id BIGINT, label DOUBLE, fitted DOUBLE"
 )
-LEMMA_DICT = StructType.fromDDL("form STRING, lemma STRING, tag STRING, rank INT")
-WORD_LISTS = StructType.fromDDL("list_name STRING, lang STRING, word STRING")
-POLARITY_WORDS = StructType.fromDDL("term STRING, polarity STRING, weight DOUBLE")
-DOCUMENTS = StructType.fromDDL(
+LEMMA_DICT = _schema("form STRING, lemma STRING, tag STRING, rank INT")
+WORD_LISTS = _schema("list_name STRING, lang STRING, word STRING")
+POLARITY_WORDS = _schema("term STRING, polarity STRING, weight DOUBLE")
+DOCUMENTS = _schema(
     "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 )
-LABELS = StructType.fromDDL("doc_id BIGINT, quality INT, toxic INT")
+LABELS = _schema("doc_id BIGINT, quality INT, toxic INT")
 
 SCHEMAS: dict[str, StructType] = {
     "submissions": SUBMISSIONS,
