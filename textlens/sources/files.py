@@ -85,8 +85,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     return flat
 
 
+# When reading, an unquoted empty field is null and a quoted empty field ("") is ''.
+# The parser reports unquoted empties as the null marker, which no real value equals.
+_READ_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", True).csv(path)
+    return (
+        spark.read.schema(schema)
+        .options(**_CSV_OPTIONS)
+        .option("nullValue", _READ_NULL_MARKER)
+        .option("multiLine", True)
+        .csv(path)
+    )
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
