@@ -78,7 +78,8 @@ def ngrams(tokens: Column | str, n: int) -> Column:
     """Space-joined runs of ``n`` adjacent tokens; empty when there are fewer.
 
     Built from ``n`` shifted slices zipped together, so no lambda reads the
-    source array and the cost stays linear in its length.
+    source array and the cost stays linear in its length. Pass a column
+    reference: the input is read once per slice.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
@@ -148,5 +149,9 @@ def mark_negation_in_text(text: Column | str, negators: Iterable[str] = ALL_NEGA
 
 
 def sentence_features(tokens: Column | str, max_n: int) -> Column:
-    """Distinct 1- to ``max_n``-grams of negation-marked tokens: a text's model features."""
+    """Distinct 1- to ``max_n``-grams of negation-marked tokens: a text's model features.
+
+    For large tables prefer materializing the marks as a column first, as
+    :class:`textlens.operators.sentiment.FeatureSpec` does.
+    """
     return F.array_distinct(ngram_range(mark_negation(tokens), max_n))

@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.functions.text import letter_tokens, sentence_features
+from textlens.functions.text import letter_tokens, mark_negation, ngram_range
 from textlens.operators.lexicon import Lemmatizer
 
 # Feature-name stand-in whose count row holds the number of documents per class.
@@ -70,7 +70,13 @@ class FeatureSpec:
     def features(self, df: DataFrame, text_col: str, key_cols: Sequence[str], out_col: str) -> DataFrame:
         """Add ``out_col``: the distinct features of each text (null for null text)."""
         tok = self.tokens(df, text_col, key_cols)
-        return tok.withColumn(out_col, sentence_features(F.col("_tokens"), self.max_n)).drop("_tokens")
+        # Each step gets its own column: n-gram slicing reads its input several
+        # times, and a column is computed once where an inlined expression
+        # would be recomputed for every read.
+        marked = tok.withColumn("_marked", mark_negation(F.col("_tokens")))
+        return marked.withColumn(
+            out_col, F.array_distinct(ngram_range(F.col("_marked"), self.max_n))
+        ).drop("_tokens", "_marked")
 
 
 def feature_counts(

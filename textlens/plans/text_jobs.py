@@ -163,9 +163,8 @@ def remove_custom_stop_words(spark: SparkSession, data_dir: str, list_name: str
 
 def ngrams(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Word n-grams of each submission's tokens."""
-    return _texts(spark, data_dir).select(
-        "submission_id", T.ngrams(T.word_tokens(F.col("text")), n).alias("grams")
-    )
+    tok = _texts(spark, data_dir).select("submission_id", T.word_tokens(F.col("text")).alias("tokens"))
+    return tok.select("submission_id", T.ngrams(F.col("tokens"), n).alias("grams"))
 
 
 def stem(spark: SparkSession, data_dir: str) -> DataFrame:
