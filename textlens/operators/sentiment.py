@@ -263,8 +263,12 @@ class SentimentModel:
         n = self.weights.count()
         return F.broadcast(side) if n <= MAX_BROADCAST_FEATURES else side
 
-    def predictions(self, df: DataFrame, key_col: str, text_col: str = "text") -> DataFrame:
-        """One row per key: ``key, score, sentiment``.
+    def predictions(
+        self, df: DataFrame, key_col: str, text_col: str = "text", with_known: bool = False
+    ) -> DataFrame:
+        """One row per key: ``key, score, sentiment`` (and ``n_known`` on request).
+
+        ``n_known`` is the number of the text's features found in the model.
 
         Rows sharing a key must be exact copies. Every copy contributes its
         features, and the sum is divided by the number of copies, which is
@@ -283,17 +287,22 @@ class SentimentModel:
             F.max("_null").alias("_null"),
             F.sum("_w").alias("_sum"),
             F.count_if(F.col("_pos").isNull() | (F.col("_pos") == 0)).alias("_copies"),
+            F.count("_w").alias("_known"),
         )
         score = F.when(
             F.col("_null"), F.lit(None).cast("double")
         ).otherwise(
             (F.coalesce(F.col("_sum"), F.lit(0).cast(SCORE_TYPE)) / F.col("_copies")).cast("double")
         )
-        return agg.select(key_col, score.alias("score")).withColumn(
-            "sentiment", label_from_score(F.col("score"))
-        )
-
-    def score(self, df: DataFrame, key_col: str, text_col: str = "text") -> DataFrame:
+        out = agg.select(
+            key_col, score.alias("score"), (F.col("_known") / F.col("_copies")).cast("long").alias("n_known")
+        ).withColumn("sentiment", label_from_score(F.col("score")))
+        cols = [key_col, "score", "sentiment"] + (["n_known"] if with_known else [])
+        return out.select(*cols)
+
+    def score(
+        self, df: DataFrame, key_col: str, text_col: str = "text", with_known: bool = False
+    ) -> DataFrame:
         """The caller's rows, unchanged and all kept, with ``score`` and ``sentiment`` joined back."""
-        preds = self.predictions(df, key_col, text_col)
+        preds = self.predictions(df, key_col, text_col, with_known)
         return df.join(preds, on=key_col, how="left")
