@@ -173,6 +173,18 @@ def rank_features(counts: DataFrame, min_count: int, top_k: int) -> DataFrame:
     return top
 
 
+def _reads_only(df: DataFrame, path: str) -> bool:
+    """Whether ``df`` is a plain read of the Parquet folder ``path`` (so it is already saved)."""
+    try:
+        files = df.inputFiles()
+    except Exception:
+        return False
+    prefix = path.split("://")[-1].rstrip("/") + "/"
+    return bool(files) and all(f.split("://")[-1].startswith(prefix) for f in files) and (
+        len(df.columns) == 3
+    )
+
+
 @dataclass
 class SentimentModel:
     """A trained polarity model: a weight table plus how features are built."""
@@ -232,8 +244,9 @@ class SentimentModel:
         """Write weights, counts, lemma table and parameters under ``path``, replacing it."""
         spark = self.weights.sparkSession
         self.weights.write.mode("overwrite").parquet(f"{path}/weights")
-        if self.counts is not None:
-            self.counts.write.mode("overwrite").parquet(f"{path}/counts")
+        counts_path = f"{path.rstrip('/')}/counts"
+        if self.counts is not None and not _reads_only(self.counts, counts_path):
+            self.counts.write.mode("overwrite").parquet(counts_path)
         if self.spec.lemmatizer is not None:
             self.spec.lemmatizer.table.select("form", "lemma").write.mode("overwrite").parquet(
                 f"{path}/lemmas"

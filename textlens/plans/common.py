@@ -65,7 +65,7 @@ def sentiment_model(
     path = work_dir(spark, "sentiment-model")
     model = SentimentModel.train(
         table(spark, data_dir, "training_texts"),
-        work_path=path + "-train",
+        work_path=path,
         max_n=max_n,
         min_count=min_count,
         top_k=top_k,
@@ -76,8 +76,29 @@ def sentiment_model(
     return SentimentModel.load(spark, path)
 
 
+_SCORED: dict[tuple[str, str], str] = {}
+
+SCORED_COLUMNS = [
+    "submission_id", "user_handle", "thread_id", "submitted_at", "received_at", "lang", "text",
+]
+
+
 def scored_submissions(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    """Distinct submissions with the trained model's ``score`` and ``sentiment``."""
+    """Distinct submissions with the trained model's ``score`` and ``sentiment``.
+
+    The scored table is written once per session and read back by later
+    reports, so several reports over one table score each text only once.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    path = _SCORED.get(key)
+    if path is not None:
+        try:
+            return spark.read.parquet(path)
+        except Exception:
+            _SCORED.pop(key, None)
     model = sentiment_model(spark, data_dir)
-    subs = distinct_submissions(spark, data_dir, *(set(cols) | {"text"}))
-    return model.score(subs, "submission_id")
+    subs = distinct_submissions(spark, data_dir, *SCORED_COLUMNS)
+    path = work_dir(spark, "scored-distinct-submissions")
+    model.score(subs, "submission_id").write.mode("overwrite").parquet(path)
+    _SCORED[key] = path
+    return spark.read.parquet(path)
