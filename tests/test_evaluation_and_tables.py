@@ -12,7 +12,8 @@ from textlens.functions.porter import porter_stem
 from textlens.functions.stats import normal_quantile
 from textlens.operators import evaluation as E
 from textlens.operators.features import LabelIndexer, assemble, sanitize_columns, split_part
-from textlens.operators.ordinals import with_ordinal, zip_by_position
+from textlens.operators import ordinals
+from textlens.operators.ordinals import top_k, with_ordinal, zip_by_position
 from textlens.sources import files
 
 
@@ -94,6 +95,20 @@ def test_ordinals_do_not_depend_on_partitioning(spark):
     assert zipped.count() == 100
 
 
+@pytest.mark.parametrize("k", [1, 4, 7, 50])
+def test_top_k_paths_agree(spark, monkeypatch, k):
+    rows = [("b", 3), ("a", 3), ("c", 9), ("d", 1), ("e", 3), ("f", 0), ("g", 9)]
+    df = spark.createDataFrame(rows, "term string, n long").repartition(3)
+    order = [F.col("n").desc(), F.col("term").asc()]
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))[:k]
+    want = [(t, n, i + 1) for i, (t, n) in enumerate(want)]
+    small = top_k(df, order, k).select("term", "n", "rank").orderBy("rank").collect()
+    monkeypatch.setattr(ordinals, "MAX_SINGLE_TASK_TOP_K", 0)
+    spread = top_k(df, order, k).select("term", "n", "rank").orderBy("rank").collect()
+    assert [tuple(r) for r in small] == want
+    assert [tuple(r) for r in spread] == want
+
+
 def test_split_is_stable(spark):
     df = spark.createDataFrame([(i,) for i in range(2000)], "id bigint")
     one = {r["id"]: r["p"] for r in df.select("id", split_part(F.col("id"), 0.8, 40).alias("p")).collect()}

@@ -11,9 +11,11 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.operators.ordinals import top_k, with_ordinal
+
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -52,14 +54,9 @@ def document_frequency(df: DataFrame, key_col: str, terms_col: str) -> DataFrame
 
 
 def top_terms(counts: DataFrame, k: int, count_col: str = "n") -> DataFrame:
-    """The k terms with the highest count, ties by term, with a 0-based ``term_index``.
-
-    The cut happens per task before the rows meet, and the window runs over
-    at most k rows.
-    """
-    top = counts.orderBy(F.col(count_col).desc(), F.col("term").asc()).limit(k)
-    w = Window.orderBy(F.col(count_col).desc(), F.col("term").asc())
-    return top.select("term", (F.row_number().over(w) - 1).cast("int").alias("term_index"), count_col)
+    """The k terms with the highest count, ties by term, with a 0-based ``term_index``."""
+    top = top_k(counts, [F.col(count_col).desc(), F.col("term").asc()], k, name="_rank")
+    return top.select("term", (F.col("_rank") - 1).cast("int").alias("term_index"), count_col)
 
 
 @dataclass
@@ -108,9 +105,9 @@ class LabelIndexer:
             .groupBy(F.col(column).cast("string").alias("label"))
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        w = Window.orderBy(F.col("n").desc(), F.col("label").asc())
-        # One row per distinct value; the ordered window runs on that small table.
-        labels = counts.select("label", (F.row_number().over(w) - 1).cast("double").alias("index"))
+        # One row per distinct value, numbered across tasks however many values there are.
+        ranked = with_ordinal(counts, [F.col("n").desc(), F.col("label").asc()], name="_rank")
+        labels = ranked.select("label", (F.col("_rank") - 1).cast("double").alias("index"))
         labels = labels.cache()
         size = labels.count()
         return cls(column=column, labels=labels, size=size)

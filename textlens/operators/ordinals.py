@@ -20,6 +20,10 @@ from textlens.session import materialize
 
 # Offsets tables at or below this many rows are broadcast; larger ones are shuffle-joined.
 MAX_BROADCAST_OFFSETS = 1_000_000
+# Top-k cuts up to this k let every task keep its own best k rows and merge
+# those in one task; a larger k would send tasks x k rows to that one task,
+# so it ranks the whole input across tasks instead.
+MAX_SINGLE_TASK_TOP_K = 10_000
 
 
 def _sort_cols(order_by: Sequence[Column | str]) -> list[Column]:
@@ -72,6 +76,21 @@ def with_ordinal(
     return joined.withColumn(name, ordinal.cast("long")).drop("_part", "_pos", "_first", "_offset")
 
 
+def top_k(
+    df: DataFrame, order_by: Sequence[Column | str], k: int, *, name: str = "rank"
+) -> DataFrame:
+    """The first ``k`` rows in ``order_by`` order, with their 1-based position as ``name``.
+
+    ``order_by`` should end in a unique key so that the cut is deterministic.
+    """
+    keys = _sort_cols(order_by)
+    if k <= MAX_SINGLE_TASK_TOP_K:
+        top = df.orderBy(*keys).limit(k)
+        # At most k rows reach this window.
+        return top.withColumn(name, F.row_number().over(Window.orderBy(*keys)).cast("long"))
+    return with_ordinal(df, keys, name=name).where(F.col(name) <= k)
+
+
 def zip_by_position(
     left: DataFrame,
     left_order: Sequence[Column | str],

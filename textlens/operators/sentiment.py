@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from textlens.functions.text import letter_tokens, mark_negation, ngram_range
 from textlens.operators.lexicon import Lemmatizer
+from textlens.operators.ordinals import top_k as first_k
 
 # Feature-name stand-in whose count row holds the number of documents per class.
 DOC_MARKER = "\u0000documents"
@@ -160,17 +161,9 @@ def mutual_information(counts: DataFrame, min_count: int) -> DataFrame:
 
 
 def rank_features(counts: DataFrame, min_count: int, top_k: int) -> DataFrame:
-    """Top ``top_k`` features by mutual information, ties by feature; ``rank`` from 1.
-
-    The top-k is a ``TakeOrderedAndProject``: each task keeps its own best
-    ``top_k`` and only those meet in one place.
-    """
-    top = (
-        mutual_information(counts, min_count)
-        .orderBy(F.col("mi").desc(), F.col("feature").asc())
-        .limit(top_k)
-    )
-    return top
+    """Top ``top_k`` features by mutual information, ties by feature; ``rank`` from 1."""
+    order = [F.col("mi").desc(), F.col("feature").asc()]
+    return first_k(mutual_information(counts, min_count), order, top_k, name="rank")
 
 
 def _reads_only(df: DataFrame, path: str) -> bool:
