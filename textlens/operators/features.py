@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.operators.arrays import explode_array
 from textlens.operators.ordinals import top_k, with_ordinal
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -38,7 +39,7 @@ def split_part(key: Column, ratio: float, seed: int) -> Column:
 def term_counts(df: DataFrame, key_col: str, terms_col: str) -> DataFrame:
     """``(key, term, tf)``: occurrences of each term per key (partial aggregation map-side)."""
     return (
-        df.select(key_col, F.explode(terms_col).alias("term"))
+        explode_array(df, F.col(terms_col), "term", keep=[key_col])
         .groupBy(key_col, "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
@@ -47,7 +48,7 @@ def term_counts(df: DataFrame, key_col: str, terms_col: str) -> DataFrame:
 def document_frequency(df: DataFrame, key_col: str, terms_col: str) -> DataFrame:
     """``(term, df)``: rows (one per key) whose terms contain the term."""
     return (
-        df.select(key_col, F.explode(F.array_distinct(terms_col)).alias("term"))
+        explode_array(df, F.array_distinct(terms_col), "term", keep=[key_col])
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("df"))
     )
@@ -68,7 +69,7 @@ class Vocabulary:
     @classmethod
     def fit(cls, df: DataFrame, terms_col: str, k: int) -> Vocabulary:
         totals = (
-            df.select(F.explode(terms_col).alias("term"))
+            explode_array(df, F.col(terms_col), "term")
             .groupBy("term")
             .agg(F.count(F.lit(1)).alias("n"))
         )

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.functions.text import letter_tokens, mark_negation, ngram_range
+from textlens.operators.arrays import explode_array
 from textlens.operators.lexicon import Lemmatizer
 from textlens.operators.ordinals import top_k as first_k
 
@@ -89,9 +90,9 @@ def feature_counts(
     """
     feats = spec.features(docs, text_col, key_cols, "_features")
     is_pos = (F.col(polarity_col) == "positive").cast("long")
-    exploded = feats.select(
-        is_pos.alias("_pos"),
-        F.explode(F.concat(F.array(F.lit(DOC_MARKER)), F.col("_features"))).alias("feature"),
+    exploded = explode_array(
+        feats, F.concat(F.array(F.lit(DOC_MARKER)), F.col("_features")), "feature",
+        keep=[is_pos.alias("_pos")],
     )
     return exploded.groupBy("feature").agg(
         F.sum("_pos").alias("pos"), F.sum(1 - F.col("_pos")).alias("neg")

@@ -11,6 +11,7 @@ from textlens.functions import annotations as A
 from textlens.functions import text as T
 from textlens.functions.arrow_helpers import make_string_mapper
 from textlens.functions.porter import porter_stem
+from textlens.operators.arrays import explode_array, posexplode_array
 from textlens.operators.features import Vocabulary, document_frequency as doc_freq, term_counts
 from textlens.operators.lexicon import (
     load_words,
@@ -59,9 +60,11 @@ def normalize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sentence: submission id, 0-based position, trimmed sentence."""
-    return _texts(spark, data_dir).select(
-        "submission_id", F.posexplode(A.split_sentences(F.col("text"))).alias("sentence_no", "sentence")
-    ).withColumn("sentence_no", F.col("sentence_no").cast("int"))
+    sentences = posexplode_array(
+        _texts(spark, data_dir), A.split_sentences(F.col("text")), "sentence_no", "sentence",
+        keep=["submission_id"],
+    )
+    return sentences.withColumn("sentence_no", F.col("sentence_no").cast("int"))
 
 
 def annotate_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,8 +173,7 @@ def ngrams(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 def stem(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-to-stem table over the whole vocabulary, with document counts."""
     vocab = (
-        _texts(spark, data_dir)
-        .select(F.explode(F.array_distinct(T.word_tokens(F.col("text")))).alias("token"))
+        explode_array(_texts(spark, data_dir), F.array_distinct(T.word_tokens(F.col("text"))), "token")
         .groupBy("token")
         .agg(F.count(F.lit(1)).alias("n_docs"))
     )
@@ -264,8 +266,7 @@ def heavy_hitter_terms(spark: SparkSession, data_dir: str, share: float = HEAVY_
     and the total and the cut are read from it rather than from the texts.
     """
     counts = materialize(
-        _texts(spark, data_dir)
-        .select(F.explode(T.word_tokens(F.col("text"))).alias("term"))
+        explode_array(_texts(spark, data_dir), T.word_tokens(F.col("text")), "term")
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
