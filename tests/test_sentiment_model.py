@@ -54,6 +54,14 @@ def test_scores_and_labels(spark, model):
     assert model.score(df, "id").count() == 7
 
 
+def test_score_literal_texts(spark, model):
+    out = model.score_texts(spark, ["Good film!", None, "not good"]).orderBy("text_id").collect()
+    assert [r["text_id"] for r in out] == [0, 1, 2]
+    assert out[0]["text"] == "Good film!" and out[0]["sentiment"] == "positive"
+    assert out[1]["text"] is None and out[1]["score"] is None and out[1]["sentiment"] is None
+    assert out[2]["sentiment"] == "negative"
+
+
 def test_copies_score_like_one_row(spark, model):
     df = spark.createDataFrame([(1, "good fun"), (1, "good fun"), (1, "good fun")], "id bigint, text string")
     rows = model.score(df, "id").collect()

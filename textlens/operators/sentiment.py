@@ -307,6 +307,12 @@ class SentimentModel:
         cols = [key_col, "score", "sentiment"] + (["n_known"] if with_known else [])
         return out.select(*cols)
 
+    def score_texts(self, spark: SparkSession, texts) -> DataFrame:
+        """``(text_id, text, score, sentiment)`` for literal texts, ids in the given order."""
+        from textlens.sources.files import texts_frame
+
+        return self.score(texts_frame(spark, texts), "text_id")
+
     def score(
         self, df: DataFrame, key_col: str, text_col: str = "text", with_known: bool = False
     ) -> DataFrame:

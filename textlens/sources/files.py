@@ -12,6 +12,19 @@ from textlens.sources.tables import check_schema
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
+def texts_frame(
+    spark: SparkSession, texts, id_col: str = "text_id", text_col: str = "text"
+) -> DataFrame:
+    """A two-column table ``(id, text)`` from literal texts, ids numbered from 0 in order.
+
+    This is how a caller hands a few texts (one request, a test, a notebook)
+    to the table operators; nulls are kept as null texts. Data already in
+    files should be read with the table readers instead.
+    """
+    rows = [(i, None if t is None else str(t)) for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, f"{id_col} bigint, {text_col} string")
+
+
 def user_table_name(user: str | None, name: str) -> str:
     """Upper-cased user followed by the upper-cased name; a missing user counts as ''."""
     return (user or "").upper() + name.upper()
