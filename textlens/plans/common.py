@@ -79,7 +79,8 @@ def sentiment_model(
 _SCORED: dict[tuple[str, str], str] = {}
 
 SCORED_COLUMNS = [
-    "submission_id", "user_handle", "thread_id", "submitted_at", "received_at", "lang", "text",
+    "submission_id", "user_handle", "thread_id", "submitted_at", "received_at", "channel", "lang",
+    "text",
 ]
 
 
