@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,38 @@ from textlens.session import work_dir
 from textlens.sources.tables import table_path
 from textlens.streaming import scoring
 
+# DuckDB reference SQL for the final results of the streaming jobs, which
+# must equal the batch results over the whole table.
+_SCORING_SQL = (Path(__file__).parent.parent / "plans" / "sql" / "analyze_sentiment.sql").read_text()
+_SCORED_SQL = f"""WITH scored AS (
+  SELECT DISTINCT submission_id, score, sentiment FROM (
+{_SCORING_SQL}
+)),
+subs AS (SELECT DISTINCT submission_id, user_handle, submitted_at, received_at, text FROM submissions),
+d AS (SELECT * FROM subs JOIN scored USING (submission_id))"""
+
+SCORE_STREAM_SQL = f"""{_SCORED_SQL}
+SELECT submission_id, received_at, score, sentiment,
+       CASE WHEN text IS NULL THEN 'no_text' ELSE 'ok' END AS status
+FROM d"""
+
+STREAM_DEDUPE_SUBMISSIONS_SQL = """SELECT DISTINCT submission_id, user_handle, submitted_at, received_at, text
+FROM submissions"""
+
+SENTIMENT_BY_USER_HOUR_SQL = f"""{_SCORED_SQL}
+SELECT lower(trim(user_handle)) AS user, date_trunc('hour', submitted_at) AS hour, count(*) AS n_total,
+       count(*) FILTER (WHERE sentiment = 'positive') AS n_positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS n_negative,
+       count(*) FILTER (WHERE sentiment = 'na') AS n_na,
+       count(*) FILTER (WHERE received_at > submitted_at + INTERVAL 1 HOUR) AS n_late
+FROM d GROUP BY 1, 2"""
+
+REFERENCE_SQL = {
+    "score_stream": SCORE_STREAM_SQL,
+    "stream_dedupe_submissions": STREAM_DEDUPE_SUBMISSIONS_SQL,
+    "sentiment_by_user_hour": SENTIMENT_BY_USER_HOUR_SQL,
+}
+
 
 def _source(data_dir: str, source: str | None) -> tuple[str, str | None]:
     """Folder and file-name filter for streaming the submissions table.
