@@ -91,3 +91,27 @@ def test_lemmas_and_trigrams(spark, tmp_path):
     df = spark.createDataFrame([(["films", "was", "zzz"],), ([],), (None,)], "t array<string>")
     got = [r["r"] for r in df.select(lem.column(df["t"]).alias("r")).collect()]
     assert got == [["film", "be", "zzz"], [], None]
+
+
+def test_join_path_lemmas_equal_shipped_ones(spark):
+    lemma_dict = spark.createDataFrame(
+        [("films", "film", "NNS", 1), ("was", "be", "VBD", 1), ("was", "aaa", "VBD", 2)],
+        "form string, lemma string, tag string, rank int",
+    )
+    shipped = Lemmatizer.from_dictionary(lemma_dict)
+    joined = Lemmatizer.from_dictionary(lemma_dict, max_entries=0)
+    assert shipped.shipped and not joined.shipped
+    rows = [
+        (1, ["films", "was", "films"]),
+        (1, ["films", "was", "films"]),  # exact copies share their key
+        (1, ["films", "was", "films"]),
+        (2, []),
+        (3, None),
+        (4, ["zzz", "was"]),
+    ]
+    df = spark.createDataFrame(rows, "id bigint, t array<string>").repartition(3)
+    a = sorted((r["id"], r["l"]) for r in shipped.apply_frame(df, "t", "l", ["id"]).collect())
+    b = sorted((r["id"], r["l"]) for r in joined.apply_frame(df, "t", "l", ["id"]).collect())
+    assert a == b
+    assert a[0] == (1, ["film", "be", "film"]) and len(a) == 6
+    assert (2, []) in a and (3, None) in a

@@ -85,11 +85,17 @@ class Lemmatizer:
     def apply_frame(
         self, df: DataFrame, tokens_col: str, out_col: str, key_cols: Sequence[str]
     ) -> DataFrame:
-        """Add ``out_col`` with lemmas; ``key_cols`` must identify rows."""
+        """Add ``out_col`` with lemmas; rows sharing ``key_cols`` must be exact copies.
+
+        Without a shipped dictionary, one row per key is kept before the
+        tokens are exploded (the de-duplication combines copies on the map
+        side), so a key logged many times is lemmatized once and every
+        regrouped list holds one text's tokens.
+        """
         if self.shipped:
             return df.withColumn(out_col, self.column(F.col(tokens_col)))
         keys = list(key_cols)
-        exploded = df.select(
+        exploded = df.select(*keys, tokens_col).dropDuplicates(keys).select(
             *keys,
             F.col(tokens_col).isNull().alias("_null"),
             F.posexplode_outer(tokens_col).alias("_pos", "_tok"),
