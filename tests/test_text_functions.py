@@ -58,6 +58,20 @@ def test_ngrams(spark):
     assert tri == ["The not good", "not good good", "good good dont"]
 
 
+def test_extended_grams_equal_direct_grams(spark):
+    rows = [(["a", "b", "c", "d", "a", "b"],), (["a", "b"],), (["a"],), ([],), (None,)]
+    df = spark.createDataFrame(rows, "t array<string>")
+    t = F.col("t")
+    g2 = T.extend_ngrams(t, t, 2)
+    out = df.select(
+        g2.alias("g2"), T.ngrams(t, 2).alias("n2"),
+        T.extend_ngrams(g2, t, 3).alias("g3"), T.ngrams(t, 3).alias("n3"),
+    ).collect()
+    for r in out:
+        assert r["g2"] == r["n2"] and r["g3"] == r["n3"]
+    assert out[0]["g3"] == ["a b c", "b c d", "c d a", "d a b"]
+
+
 def test_mark_negation(spark):
     df = spark.createDataFrame([(["not", "good", "not", "bad"],), ([],)], "t array<string>")
     got = [r["r"] for r in df.select(T.mark_negation(F.col("t")).alias("r")).collect()]

@@ -91,6 +91,18 @@ def ngrams(tokens: Column | str, n: int) -> Column:
     return acc
 
 
+def extend_ngrams(shorter: Column, tokens: Column, n: int) -> Column:
+    """The ``n``-grams of ``tokens``, given its ``(n - 1)``-grams as ``shorter``.
+
+    Each shorter gram is joined with the token that follows it, so a chain of
+    gram columns builds every length with one concatenation per gram.
+    """
+    length = F.greatest(F.size(tokens) - F.lit(n - 1), F.lit(0))
+    return F.zip_with(
+        F.slice(shorter, 1, length), F.slice(tokens, n, length), lambda a, b: F.concat(a, F.lit(" "), b)
+    )
+
+
 def ngram_range(tokens: Column | str, max_n: int) -> Column:
     """All 1- to ``max_n``-grams of the tokens, in order of n, then position."""
     arr = _col(tokens)

@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.functions.text import letter_tokens, mark_negation, ngram_range
+from textlens.functions.text import extend_ngrams, letter_tokens, mark_negation
 from textlens.operators.arrays import explode_array
 from textlens.operators.lexicon import Lemmatizer
 from textlens.operators.ordinals import top_k as first_k
@@ -74,11 +74,17 @@ class FeatureSpec:
         tok = self.tokens(df, text_col, key_cols)
         # Each step gets its own column: n-gram slicing reads its input several
         # times, and a column is computed once where an inlined expression
-        # would be recomputed for every read.
-        marked = tok.withColumn("_marked", mark_negation(F.col("_tokens")))
-        return marked.withColumn(
-            out_col, F.array_distinct(ngram_range(F.col("_marked"), self.max_n))
-        ).drop("_tokens", "_marked")
+        # would be recomputed for every read. Longer grams extend the column
+        # of the next shorter ones.
+        out = tok.withColumn("_marked", mark_negation(F.col("_tokens")))
+        grams = ["_marked"]
+        for n in range(2, self.max_n + 1):
+            name = f"_grams{n}"
+            out = out.withColumn(name, extend_ngrams(F.col(grams[-1]), F.col("_marked"), n))
+            grams.append(name)
+        return out.withColumn(
+            out_col, F.array_distinct(F.concat(*[F.col(g) for g in grams]))
+        ).drop("_tokens", *grams)
 
 
 def feature_counts(
