@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,18 @@ from textlens.session import work_dir
 
 MAX_TEXT_CHARS = 1000
 
+# DuckDB reference SQL for the sinks whose read-back rows are scored rows.
+_SCORING_SQL = (Path(__file__).parent / "sql" / "analyze_sentiment.sql").read_text()
+TEXT_SINK_SQL = f"""SELECT CAST(submission_id AS VARCHAR) || chr(9) || coalesce(sentiment, '') AS line,
+       2 * count(*) AS n
+FROM (
+{_SCORING_SQL}
+) GROUP BY 1"""
+EXPORT_SCORED_CSV_SQL = f"""SELECT submission_id, user_handle, submitted_at, lang, text, score, sentiment FROM (
+{_SCORING_SQL}
+)"""
+REFERENCE_SQL = {"text_sink": TEXT_SINK_SQL, "export_scored_csv": EXPORT_SCORED_CSV_SQL}
+
 
 def parquet_sink(
     spark: SparkSession, data_dir: str, location: str | None = None,

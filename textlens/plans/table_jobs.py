@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.operators.ordinals import with_ordinal, zip_by_position
 from textlens.plans.common import distinct_submissions, table
 
+# DuckDB reference SQL: the scored rows reduced to the id and the prediction.
+PROJECT_COLUMNS_SQL = f"""SELECT submission_id AS id, sentiment AS prediction FROM (
+{(Path(__file__).parent / "sql" / "analyze_sentiment.sql").read_text()}
+)"""
+REFERENCE_SQL = {"project_columns": PROJECT_COLUMNS_SQL}
+
 
 def add_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense, 1-based, stable row id over all submission rows in arrival order."""
