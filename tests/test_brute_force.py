@@ -126,3 +126,38 @@ def test_normal_qq_whole_table(spark, sf001):
         assert got[key][0] == pytest.approx(theo, abs=1.01e-5)
         assert got[key][1] == pytest.approx(obs, abs=1.01e-5)
         assert not math.isnan(got[key][1])
+
+
+def test_regression_diagnostics_whole_table(spark, sf001):
+    con = duckdb.connect()
+    rows = con.execute(
+        f"""SELECT fit_id, model_name, label, fitted FROM read_parquet('{sf001}/regression_fits.parquet')
+            WHERE label IS NOT NULL AND fitted IS NOT NULL AND NOT isnan(label) AND NOT isnan(fitted)"""
+    ).fetchall()
+    by_model: dict[str, list[tuple[float, int, float, float]]] = {}
+    for fit_id, model, label, fitted in rows:
+        by_model.setdefault(model, []).append((label - fitted, fit_id, label, fitted))
+    want = {}
+    for model, items in by_model.items():
+        items.sort()
+        n = len(items)
+        values = [r for r, _, _, _ in items]
+        sd = stdev(values) if n >= 2 else 0.0
+        mean = fmean(values)
+        for i, (res, fit_id, label, fitted) in enumerate(items, start=1):
+            scaled = None if label == 0 else res / math.sqrt(abs(label))
+            root = None if scaled is None else math.sqrt(abs(scaled))
+            theo = round(NormalDist().inv_cdf((i - 0.5) / n), 5)
+            obs = round((res - mean) / sd, 5) if n >= 2 and sd > 0 else None
+            want[fit_id] = (model, fitted, res, scaled, root, i, theo, obs)
+    got = {r["fit_id"]: r for r in review_jobs.regression_diagnostics(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for fit_id, (model, fitted, res, scaled, root, rank, theo, obs) in want.items():
+        r = got[fit_id]
+        assert (r["model_name"], r["fitted"], r["qq_rank"]) == (model, fitted, rank)
+        assert r["residual"] == pytest.approx(res, rel=1e-12, abs=1e-12)
+        for have, expect in ((r["scaled"], scaled), (r["root_scaled"], root), (r["observed"], obs)):
+            assert (have is None) == (expect is None)
+            if expect is not None:
+                assert have == pytest.approx(expect, rel=1e-9, abs=1.01e-5)
+        assert r["theoretical"] == pytest.approx(theo, abs=1.01e-5)

@@ -127,6 +127,21 @@ def test_porter_examples():
         assert porter_stem(word) == stem
 
 
+# Examples from Porter's 1980 paper for steps 1a to 1c, with their full-algorithm stems.
+PORTER_STEP1_EXAMPLES = [
+    ("caresses", "caress"), ("ponies", "poni"), ("ties", "ti"), ("caress", "caress"), ("cats", "cat"),
+    ("feed", "feed"), ("agreed", "agre"), ("plastered", "plaster"), ("bled", "bled"),
+    ("motoring", "motor"), ("sing", "sing"), ("conflated", "conflat"), ("troubled", "troubl"),
+    ("sized", "size"), ("hopping", "hop"), ("tanned", "tan"), ("falling", "fall"), ("hissing", "hiss"),
+    ("fizzed", "fizz"), ("failing", "fail"), ("filing", "file"), ("happy", "happi"), ("sky", "sky"),
+]
+
+
+@pytest.mark.parametrize("word,stem", PORTER_STEP1_EXAMPLES)
+def test_porter_paper_examples(word, stem):
+    assert porter_stem(word) == stem
+
+
 def test_csv_round_trip(spark, tmp_path):
     # Made-up texts with quotes, commas, line breaks and blanks for the round trip.
     rows = [(1, 'a "quoted", text', 0.5), (2, "line\nbreak", None), (3, "  lead", -1.0), (4, "", 2.0), (5, None, 1e-7)]
