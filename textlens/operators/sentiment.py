@@ -11,7 +11,7 @@ Model, in short:
 * weight: ``ln((pos+1)/(T_pos+V)) - ln((neg+1)/(T_neg+V))`` rounded to 9
   places, where ``T_*`` sum the kept counts and ``V`` counts kept features;
 * score: the sum of the weights of a text's known features, summed as
-  decimals so the addition order can never flip a sign. ``> 0`` is positive,
+  whole nano-units so the addition order can never flip a sign. ``> 0`` is positive,
   ``< 0`` negative, ``0`` (no known feature included) ``na``.
 
 Training is one aggregation keyed by feature (partial aggregation on the map
@@ -39,7 +39,20 @@ from textlens.operators.ordinals import top_k as first_k
 DOC_MARKER = "\u0000documents"
 # Largest model table joined by broadcast; bigger models use a shuffle join.
 MAX_BROADCAST_FEATURES = 2_000_000
-SCORE_TYPE = "decimal(38,9)"
+# Weights carry 9 decimal places and are summed as whole nano-units (longs):
+# the sums are exact, so the order of addition can never flip a sign, and
+# long arithmetic avoids Spark's object-backed wide decimals.
+WEIGHT_UNITS = 1_000_000_000
+
+
+def weight_units(weight: Column) -> Column:
+    """A weight as a whole number of nano-units, rounded half up at 9 places."""
+    return (weight.cast("decimal(38,9)") * F.lit(WEIGHT_UNITS)).cast("long")
+
+
+def units_to_score(units: Column) -> Column:
+    """A sum of nano-units as a double score."""
+    return units.cast("double") / F.lit(float(WEIGHT_UNITS))
 
 
 def recode_polarity(label: Column) -> Column:
@@ -272,7 +285,7 @@ class SentimentModel:
 
     # ---- scoring --------------------------------------------------------
     def _model_side(self) -> DataFrame:
-        side = self.weights.select("feature", F.col("weight").cast(SCORE_TYPE).alias("_w"))
+        side = self.weights.select("feature", weight_units(F.col("weight")).alias("_w"))
         n = self.weights.count()
         return F.broadcast(side) if n <= MAX_BROADCAST_FEATURES else side
 
@@ -285,7 +298,7 @@ class SentimentModel:
 
         Rows sharing a key must be exact copies. Every copy contributes its
         features, and the sum is divided by the number of copies, which is
-        exact in decimal arithmetic; this avoids a shuffle of the texts.
+        exact in whole nano-units; this avoids a shuffle of the texts.
         """
         feats = self.spec.features(
             df.select(key_col, text_col), text_col, [key_col], "_features"
@@ -305,7 +318,7 @@ class SentimentModel:
         score = F.when(
             F.col("_null"), F.lit(None).cast("double")
         ).otherwise(
-            (F.coalesce(F.col("_sum"), F.lit(0).cast(SCORE_TYPE)) / F.col("_copies")).cast("double")
+            units_to_score(F.coalesce(F.expr("_sum div _copies"), F.lit(0)))
         )
         out = agg.select(
             key_col, score.alias("score"), (F.col("_known") / F.col("_copies")).cast("long").alias("n_known")
