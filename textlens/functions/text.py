@@ -59,7 +59,10 @@ def letter_tokens(text: Column | str) -> Column:
     This is the scoring path's tokenization: punctuation is deleted first, so
     words around it are glued, then the text is split on spaces.
     """
-    return F.regexp_extract_all(F.lower(clean_text(text)), F.lit(r"[a-z]+"), 0)
+    # The cleaned text holds only letters and spaces, so splitting on single
+    # spaces and dropping the empty pieces gives the letter runs without a
+    # second regular-expression pass.
+    return F.filter(F.split(F.lower(clean_text(text)), " "), lambda t: t != F.lit(""))
 
 
 def normalize_tokens(text: Column | str) -> Column:
