@@ -39,16 +39,19 @@ class KeyedTable:
         """Merge many batches in one job, one part per value of ``batch_col``.
 
         Only the parts present in ``rows`` are replaced (dynamic partition
-        overwrite), so each batch behaves as if merged on its own.
+        overwrite), so each batch behaves as if merged on its own. Rows are
+        rebalanced by batch before the write, so each part gets few files,
+        while adaptive execution still splits an oversized batch over
+        several tasks.
         """
         spark = rows.sparkSession
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = spark.conf.get(key)
         spark.conf.set(key, "dynamic")
         try:
-            rows.withColumnRenamed(batch_col, "batch").write.mode("overwrite").partitionBy(
-                "batch"
-            ).parquet(self.path)
+            rows.withColumnRenamed(batch_col, "batch").hint("rebalance", "batch").write.mode(
+                "overwrite"
+            ).partitionBy("batch").parquet(self.path)
         finally:
             spark.conf.set(key, previous)
 
