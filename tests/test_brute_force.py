@@ -7,7 +7,9 @@ from statistics import NormalDist, fmean, stdev
 
 import duckdb
 import pytest
+import regex
 
+from textlens.functions.porter import porter_stem
 from textlens.plans import review_jobs, text_jobs
 
 ABBREVIATIONS = {"mr", "mrs", "ms", "dr", "st", "vs", "etc", "e.g", "i.e", "no"}
@@ -161,3 +163,45 @@ def test_regression_diagnostics_whole_table(spark, sf001):
             if expect is not None:
                 assert have == pytest.approx(expect, rel=1e-9, abs=1.01e-5)
         assert r["theoretical"] == pytest.approx(theo, abs=1.01e-5)
+
+
+# A token: a run of letters or digits of any script (an apostrophe may join two
+# runs), or one character that is neither a letter, a digit nor white space.
+TOKEN = regex.compile(r"[\p{L}\p{Nd}]+(?:'[\p{L}\p{Nd}]+)*|[^\p{L}\p{Nd}\p{White_Space}]")
+
+
+def _chain(text: str | None) -> list[str]:
+    if text is None:
+        return []
+    out = []
+    for sentence in sentences(text):
+        for token in TOKEN.findall(sentence):
+            word = token.lower()
+            stem = porter_stem(word) if regex.fullmatch(r"[a-z]+", word) else word
+            letters = regex.sub(r"[^A-Za-z]", "", stem)
+            if letters:
+                out.append(letters)
+    return out
+
+
+def test_preprocess_chain_whole_table(spark, sf001):
+    texts = _submissions(sf001)
+    got = {r["submission_id"]: r["final"] for r in text_jobs.preprocess_chain(spark, sf001).collect()}
+    assert set(got) == set(texts)
+    for sid, text in texts.items():
+        assert got[sid] == _chain(text), (sid, text)
+
+
+def test_finished_annotations_are_the_results(spark, sf001):
+    annotated = {r["submission_id"]: r for r in text_jobs.annotate_tokens(spark, sf001).collect()}
+    finished = text_jobs.finish_annotations(spark, sf001)
+    assert all(f.dataType.typeName() != "struct" for f in finished.schema.fields)
+    rows = finished.collect()
+    assert len(rows) == len(annotated)
+    for r in rows:
+        a = annotated[r["submission_id"]]
+        if a["document"] is None:
+            assert r["document"] is None and r["tokens"] is None
+            continue
+        assert r["document"] == a["document"]["result"]
+        assert r["tokens"] == [t["result"] for t in a["tokens"]]
