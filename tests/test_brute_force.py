@@ -205,3 +205,24 @@ def test_finished_annotations_are_the_results(spark, sf001):
             continue
         assert r["document"] == a["document"]["result"]
         assert r["tokens"] == [t["result"] for t in a["tokens"]]
+
+
+def test_stem_table_whole_vocabulary(spark, sf001):
+    con = duckdb.connect()
+    want = dict(
+        (token, n)
+        for token, n in con.execute(
+            f"""SELECT token, count(DISTINCT submission_id) FROM (
+                  SELECT submission_id, unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS token
+                  FROM read_parquet('{sf001}/submissions.parquet')) GROUP BY token"""
+        ).fetchall()
+    )
+    got = {r["token"]: (r["stem"], r["n_docs"]) for r in text_jobs.stem(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for token, n in want.items():
+        stem, n_docs = got[token]
+        assert n_docs == n
+        if not regex.fullmatch(r"[a-z]+", token) or len(token) <= 2:
+            assert stem == token
+        else:
+            assert stem == porter_stem(token)
