@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from textlens.operators.incremental import CountStore, KeyedTable
 from textlens.operators.sentiment import FeatureSpec
 from textlens.plans import io_jobs
+from textlens.sources.files import write_user_parquet
 from textlens.sources.schemas import SCHEMAS
 from textlens.sources.tables import SchemaMismatch
 
@@ -75,3 +76,26 @@ def test_count_store_counts_a_text_once(spark, tmp_path):
     assert store.merge(new) == 0
     counts = {r["feature"]: (r["pos"], r["neg"]) for r in store.counts().collect()}
     assert counts["good"] == (2, 0) and counts["film"] == (1, 1) and counts["bad"] == (0, 1)
+
+
+@pytest.mark.parametrize(
+    "user,name,table_name",
+    [("analyst7", "eval_log", "ANALYST7EVAL_LOG"), (None, "eval_log", "EVAL_LOG"), ("", "x", "X")],
+)
+def test_user_parquet_name_and_overwrite(spark, tmp_path, user, name, table_name):
+    location = str(tmp_path / "sink") + "/"
+    first = spark.createDataFrame([(1,), (2,)], "v int")
+    got_name, path = write_user_parquet(first, location, user, name)
+    assert got_name == table_name and path == f"{str(tmp_path / 'sink')}/{table_name}.parquet"
+    write_user_parquet(spark.createDataFrame([(3,)], "v int"), location, user, name)
+    assert [r["v"] for r in spark.read.parquet(path).collect()] == [3]
+
+
+def test_parquet_sink_reports_rows_written(spark, sf001, tmp_path):
+    out = io_jobs.parquet_sink(spark, sf001, location=str(tmp_path)).collect()
+    assert len(out) == 1 and out[0]["name"] == "ANALYST7EVAL_LOG"
+    assert out[0]["path"] == f"{tmp_path}/ANALYST7EVAL_LOG.parquet"
+    written = spark.read.parquet(out[0]["path"])
+    source = spark.read.parquet(f"{sf001}/prediction_log.parquet")
+    assert out[0]["rows"] == source.count() == written.count()
+    assert sorted(written.collect()) == sorted(source.collect())
