@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.operators.arrays import explode_array
-from textlens.operators.ordinals import top_k, with_ordinal
+from textlens.operators.ordinals import rank_rows, top_k
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -106,8 +106,8 @@ class LabelIndexer:
             .groupBy(F.col(column).cast("string").alias("label"))
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        # One row per distinct value, numbered across tasks however many values there are.
-        ranked = with_ordinal(counts, [F.col("n").desc(), F.col("label").asc()], name="_rank")
+        # One row per distinct value; many values are numbered across tasks.
+        ranked = rank_rows(counts, [F.col("n").desc(), F.col("label").asc()], name="_rank")
         labels = ranked.select("label", (F.col("_rank") - 1).cast("double").alias("index"))
         labels = labels.cache()
         size = labels.count()

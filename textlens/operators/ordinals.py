@@ -76,6 +76,22 @@ def with_ordinal(
     return joined.withColumn(name, ordinal.cast("long")).drop("_part", "_pos", "_first", "_offset")
 
 
+def rank_rows(df: DataFrame, order_by: Sequence[Column | str], *, name: str = "rank") -> DataFrame:
+    """Every row with its 1-based position in ``order_by`` order as ``name``.
+
+    The input is checkpointed and counted first: a table of at most
+    :data:`MAX_SINGLE_TASK_TOP_K` rows is ordered and numbered in one task,
+    a larger one by :func:`with_ordinal` across tasks.
+    """
+    keys = _sort_cols(order_by)
+    saved = materialize(df)
+    n = saved.count()
+    if n <= MAX_SINGLE_TASK_TOP_K:
+        # A cut at the table's own row count keeps every row.
+        return top_k(saved, keys, n, name=name)
+    return with_ordinal(saved, keys, name=name)
+
+
 def top_k(
     df: DataFrame, order_by: Sequence[Column | str], k: int, *, name: str = "rank"
 ) -> DataFrame:
@@ -88,7 +104,7 @@ def top_k(
         top = df.orderBy(*keys).limit(k)
         # At most k rows reach this window.
         return top.withColumn(name, F.row_number().over(Window.orderBy(*keys)).cast("long"))
-    return with_ordinal(df, keys, name=name).where(F.col(name) <= k)
+    return rank_rows(df, keys, name=name).where(F.col(name) <= k)
 
 
 def zip_by_position(
