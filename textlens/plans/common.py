@@ -53,7 +53,8 @@ def sentiment_model(
 ) -> SentimentModel:
     """The model trained on ``training_texts``, trained and saved once per session.
 
-    Later calls load the saved model instead of training again.
+    Later calls load the saved model instead of training again; a
+    feature-selected model is derived from the full model's counts.
     """
     key = (spark.sparkContext.applicationId, data_dir, max_n, min_count, top_k)
     path = _MODELS.get(key)
@@ -63,14 +64,18 @@ def sentiment_model(
         except Exception:
             _MODELS.pop(key, None)
     path = work_dir(spark, "sentiment-model")
-    model = SentimentModel.train(
-        table(spark, data_dir, "training_texts"),
-        work_path=path,
-        max_n=max_n,
-        min_count=min_count,
-        top_k=top_k,
-        lemmatizer=lemmatizer(spark, data_dir),
-    )
+    if top_k is None:
+        model = SentimentModel.train(
+            table(spark, data_dir, "training_texts"),
+            work_path=path,
+            max_n=max_n,
+            min_count=min_count,
+            lemmatizer=lemmatizer(spark, data_dir),
+        )
+    else:
+        # Feature selection needs only the full model's saved count table.
+        base = sentiment_model(spark, data_dir, max_n=max_n, min_count=min_count)
+        model = SentimentModel.from_counts(base.counts, base.spec, min_count=min_count, top_k=top_k)
     model.save(path)
     _MODELS[key] = path
     return SentimentModel.load(spark, path)
