@@ -230,9 +230,15 @@ def count_vectorize(
 
 
 def tf_idf(spark: SparkSession, data_dir: str, vocab: int = 500, min_df: int = 5) -> DataFrame:
-    """IDF-weighted counts of the most frequent content terms."""
-    docs = materialize(content_terms(spark, data_dir).where(F.col("content").isNotNull()))
-    n_docs = docs.count()
+    """IDF-weighted counts of the most frequent content terms.
+
+    The document count comes from the id column alone (copies share their
+    text); only the per-document term counts are checkpointed, since both the
+    vocabulary and the output read them.
+    """
+    subs = table(spark, data_dir, "submissions")
+    n_docs = subs.where(F.col("text").isNotNull()).select("submission_id").distinct().count()
+    docs = content_terms(spark, data_dir).where(F.col("content").isNotNull())
     tf = materialize(term_counts(docs, "submission_id", "content"))
     stats = tf.groupBy("term").agg(F.sum("tf").alias("n"), F.count(F.lit(1)).alias("df"))
     top = stats.orderBy(F.col("n").desc(), F.col("term").asc()).limit(vocab)
