@@ -75,6 +75,12 @@ class Vocabulary:
         )
         return cls(top_terms(totals, k).select("term", "term_index"))
 
+    @classmethod
+    def fit_counts(cls, tf: DataFrame, k: int) -> Vocabulary:
+        """Fit from per-row term counts ``(key, term, tf)``, as :func:`term_counts` gives."""
+        totals = tf.groupBy("term").agg(F.sum("tf").alias("n"))
+        return cls(top_terms(totals, k).select("term", "term_index"))
+
     def save(self, path: str) -> None:
         self.table.write.mode("overwrite").parquet(path)
 
@@ -84,7 +90,10 @@ class Vocabulary:
 
     def transform(self, df: DataFrame, key_col: str, terms_col: str) -> DataFrame:
         """``(key, term_index, term, count)`` for vocabulary terms present in each row."""
-        tf = term_counts(df, key_col, terms_col)
+        return self.transform_counts(term_counts(df, key_col, terms_col), key_col)
+
+    def transform_counts(self, tf: DataFrame, key_col: str) -> DataFrame:
+        """:meth:`transform` for rows already reduced to term counts ``(key, term, tf)``."""
         vocab = bounded_broadcast(self.table)
         return tf.join(vocab, on="term", how="inner").select(
             key_col, "term_index", "term", F.col("tf").cast("double").alias("count")

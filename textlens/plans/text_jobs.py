@@ -221,12 +221,16 @@ def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_vectorize(
     spark: SparkSession, data_dir: str, k: int = 262_144, vocabulary_path: str | None = None
 ) -> DataFrame:
-    """Fit and save a frequency-ordered vocabulary, then count its terms per submission."""
+    """Fit and save a frequency-ordered vocabulary, then count its terms per submission.
+
+    The per-submission term counts are computed once and checkpointed; the
+    vocabulary is fitted from their totals and applied to them.
+    """
     tok = _texts(spark, data_dir).select("submission_id", T.word_tokens(F.col("text")).alias("tokens"))
-    tok = materialize(tok.where(F.col("tokens").isNotNull()))
+    tf = materialize(term_counts(tok.where(F.col("tokens").isNotNull()), "submission_id", "tokens"))
     path = vocabulary_path or work_dir(spark, "vocabulary")
-    Vocabulary.fit(tok, "tokens", k).save(path)
-    return Vocabulary.load(spark, path).transform(tok, "submission_id", "tokens")
+    Vocabulary.fit_counts(tf, k).save(path)
+    return Vocabulary.load(spark, path).transform_counts(tf, "submission_id")
 
 
 def tf_idf(spark: SparkSession, data_dir: str, vocab: int = 500, min_df: int = 5) -> DataFrame:
