@@ -36,6 +36,33 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.classification_report(log, "label", "prediction", [0, 1], group_cols=["run_name"])
 
 
+def accuracy_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged run and training-text source: coverage and accuracy of the predictions.
+
+    Log rows with a true label count in ``n``; ``coverage`` is the share that
+    got a prediction and ``accuracy`` the share of those that are right (null
+    when none got one). A text id missing from the training texts has source
+    ``unknown``. It shows which kinds of text a run leaves unlabelled or gets
+    wrong.
+    """
+    log = table(spark, data_dir, "prediction_log").where(F.col("label").isNotNull())
+    sources = table(spark, data_dir, "training_texts").select("text_id", "source").dropDuplicates(["text_id"])
+    joined = log.join(sources, "text_id", "left").withColumn(
+        "source", F.coalesce(F.col("source"), F.lit("unknown"))
+    )
+    predicted = F.col("prediction").isNotNull()
+    per_group = joined.groupBy("run_name", "source").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(predicted).alias("n_predicted"),
+        F.count_if(predicted & (F.col("prediction") == F.col("label"))).alias("n_correct"),
+    )
+    return per_group.select(
+        "run_name", "source", "n", "n_predicted",
+        (F.col("n_predicted") / F.col("n")).alias("coverage"),
+        F.when(F.col("n_predicted") > 0, F.col("n_correct") / F.col("n_predicted")).alias("accuracy"),
+    )
+
+
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged 0/1 predictions and labels decoded with the list [negative, positive]."""
     labels = ["negative", "positive"]
