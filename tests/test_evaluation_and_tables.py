@@ -104,6 +104,7 @@ def test_top_k_paths_agree(spark, monkeypatch, k):
     want = [(t, n, i + 1) for i, (t, n) in enumerate(want)]
     small = top_k(df, order, k).select("term", "n", "rank").orderBy("rank").collect()
     monkeypatch.setattr(ordinals, "MAX_SINGLE_TASK_TOP_K", 0)
+    monkeypatch.setattr(ordinals, "MAX_SINGLE_TASK_ROWS", 0)
     spread = top_k(df, order, k).select("term", "n", "rank").orderBy("rank").collect()
     assert [tuple(r) for r in small] == want
     assert [tuple(r) for r in spread] == want
@@ -115,7 +116,7 @@ def test_rank_rows_paths_agree(spark, monkeypatch):
     order = [F.col("n").desc(), F.col("term").asc()]
     want = [(t, n, i + 1) for i, (t, n) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))]
     small = rank_rows(df, order).select("term", "n", "rank").orderBy("rank").collect()
-    monkeypatch.setattr(ordinals, "MAX_SINGLE_TASK_TOP_K", 0)
+    monkeypatch.setattr(ordinals, "MAX_SINGLE_TASK_ROWS", 0)
     spread = rank_rows(df, order).select("term", "n", "rank").orderBy("rank").collect()
     assert [tuple(r) for r in small] == want == [tuple(r) for r in spread]
 

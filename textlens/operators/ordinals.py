@@ -24,6 +24,8 @@ MAX_BROADCAST_OFFSETS = 1_000_000
 # those in one task; a larger k would send tasks x k rows to that one task,
 # so it ranks the whole input across tasks instead.
 MAX_SINGLE_TASK_TOP_K = 10_000
+# A whole table up to this many rows may be ordered and numbered in one task.
+MAX_SINGLE_TASK_ROWS = 1_000_000
 
 
 def _sort_cols(order_by: Sequence[Column | str]) -> list[Column]:
@@ -80,15 +82,17 @@ def rank_rows(df: DataFrame, order_by: Sequence[Column | str], *, name: str = "r
     """Every row with its 1-based position in ``order_by`` order as ``name``.
 
     The input is checkpointed and counted first: a table of at most
-    :data:`MAX_SINGLE_TASK_TOP_K` rows is ordered and numbered in one task,
+    :data:`MAX_SINGLE_TASK_ROWS` rows is ordered and numbered in one task,
     a larger one by :func:`with_ordinal` across tasks.
     """
     keys = _sort_cols(order_by)
     saved = materialize(df)
     n = saved.count()
-    if n <= MAX_SINGLE_TASK_TOP_K:
-        # A cut at the table's own row count keeps every row.
-        return top_k(saved, keys, n, name=name)
+    if n <= MAX_SINGLE_TASK_ROWS:
+        # A cut at the table's own row count keeps every row; at most n rows
+        # reach the window.
+        top = saved.orderBy(*keys).limit(max(n, 1))
+        return top.withColumn(name, F.row_number().over(Window.orderBy(*keys)).cast("long"))
     return with_ordinal(saved, keys, name=name)
 
 
