@@ -17,8 +17,12 @@ of its own), which bounds the temporary arrays."""
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BLANK = np.zeros(256, dtype=bool)
-_BLANK[[0x20, *range(0x09, 0x0E)]] = True
+BLANKS = np.zeros(256, dtype=bool)
+BLANKS[[0x20, *range(0x09, 0x0E)]] = True
+"""ASCII white space."""
+NOT_LETTERS = np.ones(256, dtype=bool)
+NOT_LETTERS[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = False
+"""All but digits, lower-case ASCII letters and bytes of other characters."""
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -61,12 +65,17 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs of anything but ASCII white space), and
-    per text the index of its first word, with the total at the end."""
-    inside = ~_BLANK[data]
+def word_bounds(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = BLANKS, cuts: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words (runs of bytes that aren't separators), and
+    per text the index of its first word, with the total at the end. `cuts` marks
+    bytes that begin a new word although no separator precedes them."""
+    inside = ~separators[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
+    if cuts is not None:
+        edge[:-1] |= cuts
     before = np.empty_like(inside)
     before[:1] = False
     before[1:] = inside[:-1]
