@@ -59,7 +59,7 @@ class _Tree(HTMLParser):
             self.at = node.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE and tag not in VOID:
+        if tag not in INLINE | UNSEEN and tag not in VOID:
             self._close(CLOSED_BY_BLOCK, frozenset(["table", "td", "th", "button", "object"]))
         if tag in ENDS_LIKE:
             self._close(ENDS_LIKE[tag], frozenset(["ul", "ol", "dl", "table"]))

@@ -118,17 +118,17 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     mixed = F.filter(match_spans(text, CANDIDATE), lambda s: s["found"].rlike("[0-9]") & s["found"].rlike("[A-Za-z]"))
     rows = docs.select("doc_id", assign.alias("a"), match_spans(text, ACCESS).alias("b"), match_spans(text, HEX).alias("c"), mixed.alias("candidates"))
     named = F.concat(_named(F.col("a"), "assign"), _named(F.col("b"), "access"), _named(F.col("c"), "hex"))
-    rows = materialize(rows.select(F.monotonically_increasing_id().alias("_row"), "doc_id", _sorted(named).alias("form_spans"), "candidates"))
+    rows = materialize(rows.select(F.monotonically_increasing_id().alias("_row"), "doc_id", sorted_spans(named).alias("form_spans"), "candidates"))
     free = F.filter("candidates", lambda c: ~F.exists("form_spans", lambda s: (s["first"] < c["last"]) & (s["last"] > c["first"])))
     candidates = rows.select("_row", "form_spans", F.explode_outer(free).alias("c")).where("c is not null").select("_row", "c.*")
     random = undismissed(materialize(randomness(candidates)))
     span = F.struct(F.lit("random").alias("kind"), "first", "last")
-    random = random.groupBy("_row").agg(_sorted(F.collect_list(span)).alias("random_spans"))
+    random = random.groupBy("_row").agg(sorted_spans(F.collect_list(span)).alias("random_spans"))
     out = rows.join(random, "_row", "left")
     return out.select("doc_id", "form_spans", F.coalesce("random_spans", F.array().cast(f"array<{SPAN}>")).alias("random_spans"))
 
 
-def _sorted(spans: Column) -> Column:
+def sorted_spans(spans: Column) -> Column:
     """By start, then kind in the order of `KINDS`."""
     place = lambda s: F.array_position(F.array(*map(F.lit, KINDS)), s["kind"])
     keyed = F.transform(spans, lambda s: F.struct(s["first"].alias("first"), place(s).alias("place"), s.alias("span")))
