@@ -70,9 +70,10 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 
 
 def _rarity_classes(totals: np.ndarray) -> np.ndarray:
-    """0 for counters near the mean, then four classes a doubling, at most 31."""
+    """0 for counters within the noise of the mean, then two classes a doubling of the excess, at most 31."""
     mean = max(totals.mean(), 1.0)
-    return np.clip(np.ceil(4 * np.log2(np.maximum(totals, 1) / (1.5 * mean))), 0, 31).astype(np.uint64)
+    noise = 4 * np.sqrt(mean)
+    return np.clip(np.ceil(2 * np.log2(np.maximum(totals - mean, 1) / noise)), 0, 31).astype(np.uint64)
 
 
 def _ordered(shingles: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -95,8 +96,10 @@ def similarity_groups(docs: DataFrame, *, width: int = 5, percent: int = 75) ->
     Documents link when `100 * |A and B| >= percent * |A or B|` over their n-gram
     sets; `component_id` is the least id reachable by links. Null, empty and
     blank texts have an empty set and link with nothing. Rows with a null id are
-    returned but name no group. Other columns are ignored.
+    returned but name no group. Other columns are ignored. `percent` is above 50.
     """
+    if not 50 < percent <= 100:
+        raise ValueError(f"percent must be above 50 and at most 100, not {percent}")
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     classes = spark.sparkContext.broadcast(_rarity_classes(_sketch(docs, width)))
@@ -114,13 +117,14 @@ def similarity_groups(docs: DataFrame, *, width: int = 5, percent: int = 75) ->
                     pa.array([k[0] for k in keys], pa.int64()),
                     pa.array([k[1] for k in keys], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*prefixes, np.zeros(0, np.int64)]))),
+                    pa.array([_parity_bits(r) for r in rows], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "key", "key2", "prefix"],
+                ["doc_id", "n_shingles", "key", "key2", "prefix", "bits"],
             )
 
-    schema = "doc_id long, n_shingles long, key long, key2 long, prefix array<long>"
+    schema = "doc_id long, n_shingles long, key long, key2 long, prefix array<long>, bits binary"
     described = materialize(docs.mapInArrow(describe, schema))
-    summary = described.drop("prefix")
+    summary = described.drop("prefix", "bits")
     # Documents with the same set are one node, named by the least id among them.
     nodes = (
         summary.where("key is not null and doc_id is not null")
@@ -131,7 +135,10 @@ def similarity_groups(docs: DataFrame, *, width: int = 5, percent: int = 75) ->
     shared = entries.groupBy("token").agg(F.min("key").alias("hub"), F.max("key").alias("other")).where("hub <> other")
     shared = materialize(shared.select("token", "hub"))
     members = materialize(entries.join(bounded_broadcast(shared), "token").select("hub", "key").distinct())
-    links = _links(docs, members, nodes, classes, width, percent)
+    for _ in range(2):  # a hub that has a hub itself hands its group on, so that groups of one kind meet once
+        onward = members.groupBy(F.col("key").alias("hub")).agg(F.min("hub").alias("next"))
+        members = materialize(members.join(onward, "hub").select(F.col("next").alias("hub"), "key").distinct())
+    links = _links(docs, members, nodes, described.select(F.col("doc_id").alias("node"), "key", "bits"), classes, width, percent)
     groups = nodes.join(connected_components(links), "node", "left").select(
         "key", "key2", F.coalesce("component", "node").alias("component_id")
     )
@@ -140,7 +147,7 @@ def similarity_groups(docs: DataFrame, *, width: int = 5, percent: int = 75) ->
     )
 
 
-def _links(docs: DataFrame, members: DataFrame, nodes: DataFrame, classes, width: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, members: DataFrame, nodes: DataFrame, bits: DataFrame, classes, width: int, percent: int) -> DataFrame:
     """Edges `(a, b)` between nodes that connect all nodes linked within a hub's group."""
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,9 +171,13 @@ def _links(docs: DataFrame, members: DataFrame, nodes: DataFrame, classes, width
         )
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    wanted = materialize(members.select("key").distinct().join(nodes, "key").select("node", "key", "size"))
-    texts = docs.join(bounded_broadcast(wanted.select(F.col("node").alias("doc_id")).distinct()), "doc_id")
-    sets = texts.select("doc_id", "text").mapInArrow(sets_of, "node long, key long, tokens binary")
+    def pick(group: pa.Table) -> pa.Table:
+        return group.select(["hub", "low", "high", "key", "block"]).filter(
+            pa.array(_plausible(group["size"].to_numpy(), group["bits"].to_pylist(), percent))
+        )
+
+    wanted = members.select("key").distinct().join(nodes, "key").select("node", "key", "size")
+    wanted = materialize(wanted.join(bits, ["node", "key"]))
     sizes = members.join(wanted, "key").groupBy("hub").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     # Each pair of blocks is one group, so that no task holds all of a hot hub's members.
     block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
@@ -175,10 +186,49 @@ def _links(docs: DataFrame, members: DataFrame, nodes: DataFrame, classes, width
     placed = placed.select(
         "hub", "key", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high")
     )
+    # Parity bits rule out most members before any set of n-grams is sent.
+    rows = placed.join(wanted.select("key", "size", "bits"), "key").groupBy("hub", "low", "high")
+    placed = materialize(rows.applyInArrow(pick, "hub long, low int, high int, key long, block int"))
+    chosen = placed.select("key").distinct().join(wanted, "key").select(F.col("node").alias("doc_id")).distinct()
+    texts = docs.join(bounded_broadcast(materialize(chosen)), "doc_id")
+    sets = texts.select("doc_id", "text").mapInArrow(sets_of, "node long, key long, tokens binary")
     grouped = placed.join(sets, "key").groupBy("hub", "low", "high")
     return grouped.applyInArrow(compare, "a long, b long")
 
 
+def _parity_bits(tokens: np.ndarray) -> bytes:
+    """For each of about as many places as tokens, whether an odd number of tokens falls there."""
+    places = 1 << max(6, int(len(tokens)).bit_length())
+    return np.packbits(np.bincount(tokens & (places - 1), minlength=places).astype(np.uint8) & 1).tobytes()
+
+
+def _plausible(sizes: np.ndarray, bits: list[bytes], percent: int) -> np.ndarray:
+    """Which sets may be similar to another one of the group.
+
+    A token that only one of two sets holds changes one bit at most, so the bits
+    that differ bound the overlap from above. Maps of twice the places fold to the
+    shorter ones; sets whose maps differ more in length are too unlike in size.
+    """
+    found, lengths = np.zeros(len(sizes), bool), np.array([len(b) for b in bits])
+    for length in np.unique(lengths):
+        own, longer = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        table = np.frombuffer(b"".join(bits[k] for k in own), np.uint64).reshape(len(own), -1)
+        if len(longer):
+            twice = np.frombuffer(b"".join(bits[k] for k in longer), np.uint64).reshape(len(longer), 2, -1)
+            table = np.concatenate((table, twice[:, 0] ^ twice[:, 1]))
+        rows = np.concatenate((own, longer))
+        for k, one in enumerate(own.tolist()):
+            others = rows[k + 1 :]
+            low, high = np.minimum(sizes[one], sizes[others]), np.maximum(sizes[one], sizes[others])
+            near = np.flatnonzero(100 * low >= percent * high)
+            both = sizes[one] + sizes[others[near]]
+            differing = np.bitwise_count(table[k] ^ table[k + 1 :][near]).sum(axis=1, dtype=np.int64)
+            near = others[near[(100 + percent) * (both - differing) >= 2 * percent * both]]
+            if len(near):
+                found[one] = found[near] = True
+    return found
+
+
 def _connect(nodes: np.ndarray, sets: list[np.ndarray], block: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
     """Links that join up the linked nodes of one group; each pair is compared once.
 
