@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.llm.byte_arrays import _BYTE_CODES, _MULTIPLIER, mix, rolling_hashes, text_pieces
@@ -112,12 +112,18 @@ def _extend_left(members: np.ndarray, depth: int, left: np.ndarray, n_left: np.n
         reach_right[one] = np.maximum(reach_right[one], depth)
 
 
+def row_key() -> Column:
+    """One number for the id and text of a row, so that rows equal in both share their result."""
+    return F.xxhash64("doc_id", "text").alias("row")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """`(doc_id, text_key, spans)`: byte ranges (first, last) that a repeat around an anchor covers.
+    """`(row, spans)`: byte ranges (first, last) that a repeat around an anchor covers.
 
-    `text_key` is a hash of the text. Ranges may overlap; texts without any are left out.
+    `row` is the hash of id and text that `row_key` gives. Ranges may overlap;
+    texts without any are left out.
     """
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    keyed = docs.select(row_key(), "text")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,26 +132,25 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 rows = pa.array(text + first)
                 size = np.diff(offsets)[text]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(rows), batch.column("text_key").take(rows), pa.array(gram), pa.array(around),
-                     pa.array(np.maximum(at - LEFT, 0)), pa.array(at), pa.array(np.minimum(at + REPEAT, size))],
-                    ["doc_id", "text_key", "gram", "around", "first", "at", "last"],
+                    [batch.column("row").take(rows), pa.array(gram), pa.array(around), pa.array(at, pa.int32()),
+                     pa.array(np.minimum(at + REPEAT, size), pa.int32())],
+                    ["row", "gram", "around", "at", "last"],
                 )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = materialize(keyed.mapInArrow(describe, f"doc_id {kind}, text_key long, gram long, around long, first long, at long, last long"))
+    found = materialize(keyed.mapInArrow(describe, "row long, gram long, around long, at int, last int"))
     # Anchors that occur once repeat nothing; where all surroundings are equal too, all of them repeat.
-    contexts = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "at")).alias("one"))
+    contexts = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("one"))
     contexts = materialize(contexts)
     mixed = contexts.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
-    whole = found.join(contexts.where("n > 1").select("gram", "around"), ["gram", "around"]).where(F.col("last") - F.col("first") >= REPEAT)
-    whole = whole.select("doc_id", "text_key", "first", "last")
-    edges = contexts.join(mixed, "gram").select("gram", "n", "one.*")
-    partial = _edge_repeats(keyed, materialize(edges), kind)
-    spans = whole.union(partial).groupBy("doc_id", "text_key")
+    whole = found.join(contexts.where("n > 1").select("gram", "around"), ["gram", "around"])
+    whole = whole.select("row", F.greatest(F.col("at") - LEFT, F.lit(0)).alias("first"), "last").where(F.col("last") - F.col("first") >= REPEAT)
+    edges = contexts.join(mixed, "gram").select("gram", "one.*")
+    partial = _edge_repeats(keyed, materialize(edges))
+    spans = whole.union(partial).groupBy("row")
     return spans.agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
 
-def _edge_repeats(keyed: DataFrame, edges: DataFrame, kind: str) -> DataFrame:
+def _edge_repeats(keyed: DataFrame, edges: DataFrame) -> DataFrame:
     """Spans at anchors whose surroundings differ between occurrences: the ends of repeated passages."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,9 +167,9 @@ def _edge_repeats(keyed: DataFrame, edges: DataFrame, kind: str) -> DataFrame:
                     columns["right"].append(data[at : at + REPEAT])
             take = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(take), batch.column("text_key").take(take), pa.array(columns["gram"], pa.int64()),
-                 pa.array(columns["at"], pa.int64()), pa.array(columns["left"], pa.binary()), pa.array(columns["right"], pa.binary())],
-                ["doc_id", "text_key", "gram", "at", "left", "right"],
+                [batch.column("row").take(take), pa.array(columns["gram"], pa.int64()),
+                 pa.array(columns["at"], pa.int32()), pa.array(columns["left"], pa.binary()), pa.array(columns["right"], pa.binary())],
+                ["row", "gram", "at", "left", "right"],
             )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,17 +188,17 @@ def _edge_repeats(keyed: DataFrame, edges: DataFrame, kind: str) -> DataFrame:
             rows = pa.array(np.flatnonzero(after))
             at = table["at"].to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [table["doc_id"].combine_chunks().take(rows), table["text_key"].combine_chunks().take(rows),
-                 pa.array(at - before).take(rows), pa.array(at + after).take(rows)],
-                ["doc_id", "text_key", "first", "last"],
+                [table["row"].combine_chunks().take(rows),
+                 pa.array(at - before, pa.int32()).take(rows), pa.array(at + after, pa.int32()).take(rows)],
+                ["row", "first", "last"],
             )
 
-    places = edges.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("gram", "at")).alias("places"))
+    places = edges.groupBy("row").agg(F.collect_list(F.struct("gram", "at")).alias("places"))
 
-    cuts = keyed.join(bounded_broadcast(places), ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "places")
-    cuts = cuts.mapInArrow(cut, f"doc_id {kind}, text_key long, gram long, at long, left binary, right binary")
+    cuts = keyed.join(bounded_broadcast(places), "row").select("row", "text", "places")
+    cuts = cuts.mapInArrow(cut, "row long, gram long, at int, left binary, right binary")
     sorted_cuts = cuts.repartition("gram").sortWithinPartitions("gram")
-    return sorted_cuts.mapInArrow(scan, f"doc_id {kind}, text_key long, first long, last long")
+    return sorted_cuts.mapInArrow(scan, "row long, first int, last int")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -233,8 +238,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     spans = materialize(repeated_spans(docs))
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    joined = keyed.join(bounded_broadcast(spans), ["doc_id", "text_key"], "left").select("doc_id", "text", "spans")
+    keyed = docs.select("doc_id", row_key(), "text")
+    joined = keyed.join(bounded_broadcast(spans), "row", "left").select("doc_id", "text", "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranges = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
