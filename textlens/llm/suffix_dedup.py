@@ -139,6 +139,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     found = materialize(keyed.mapInArrow(describe, "row long, gram long, around long, at int, last int"))
     # Anchors that occur once repeat nothing; where all surroundings are equal too, all of them repeat.
+    repeated = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    found = materialize(found.join(bounded_broadcast(materialize(repeated)), "gram"))
     contexts = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("one"))
     contexts = materialize(contexts)
     mixed = contexts.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
