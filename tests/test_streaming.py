@@ -66,3 +66,15 @@ def test_user_hour_counts_count_late_rows_once(spark, tmp_path):
         F.sum("n_total"), F.sum("n_late")
     ).first()
     assert tuple(got) == (6, 1)
+
+
+def test_dedupe_keeps_first_arrivals_from_files_out_of_order(spark, tmp_path):
+    import datetime as dt
+
+    src, out, ck = (str(tmp_path / name) for name in ("src", "out", "ck"))
+    start = dt.datetime(2026, 1, 1)
+    for days in ((9, 10), (1, 2, 9), (5, 10, 3)):  # made-up requests, one a day
+        rows = [(d, "u", None, start + dt.timedelta(days=d), start + dt.timedelta(days=d), "web", "en", "t") for d in days]
+        spark.createDataFrame(rows, SUBMISSIONS).coalesce(1).write.mode("append").parquet(src)
+        scoring.dedupe_stream(spark, src, out, ck, files_per_batch=1)
+    assert sorted(r.submission_id for r in spark.read.parquet(out).collect()) == [1, 2, 3, 5, 9, 10]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textlens.functions import annotations as A
 from textlens.functions import text as T
+from textlens.functions.porter import porter_stem
 from textlens.operators.lexicon import remove_words
 
 
@@ -115,3 +116,8 @@ def test_annotations_offsets_cover_text(spark):
         assert text[a["begin"]: a["end"] + 1] == a["result"]
     assert (rows[1]["d"]["begin"], rows[1]["d"]["end"], rows[1]["k"]) == (0, -1, [])
     assert rows[2]["d"] is None and rows[2]["k"] is None
+
+
+def test_stem_of_a_long_run_of_y():
+    assert porter_stem("y" * 12_500)[:3] == "yyy"
+    assert [porter_stem(w) for w in ("syzygy", "toying", "enjoyed", "crying")] == ["syzygi", "toi", "enjoi", "cry"]

@@ -10,18 +10,23 @@ fewer, are returned unchanged.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 _ASCII_WORD = re.compile(r"^[a-z]+$")
 _VOWELS = frozenset("aeiou")
 
 
+@lru_cache(maxsize=64)
+def _consonants(word: str) -> tuple[bool, ...]:
+    """Whether each letter is a consonant; a ``y`` is one unless it follows one."""
+    flags: list[bool] = []
+    for ch in word:
+        flags.append(ch not in _VOWELS and not (ch == "y" and bool(flags) and flags[-1]))
+    return tuple(flags)
+
+
 def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+    return _consonants(word)[i]
 
 
 def _measure(stem: str) -> int:

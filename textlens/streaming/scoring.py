@@ -15,25 +15,20 @@ from textlens.operators.incremental import KeyedTable
 from textlens.operators.sentiment import SentimentModel
 from textlens.sources.schemas import SUBMISSIONS
 
-# How far behind the newest arrival a copy of a request may still arrive.
-DEDUPE_DELAY = "1 hour"
-
 
 def submission_stream(
     spark: SparkSession, source: str, files_per_batch: int | None = None, glob: str | None = None
 ) -> DataFrame:
     """Stream a folder of submission files with the declared schema.
 
-    ``glob`` limits the stream to matching file names inside the folder. An
-    ``_event_time`` column (``received_at`` as a timestamp) carries the
-    watermark, since watermarks need a time-zone-aware timestamp.
+    ``glob`` limits the stream to matching file names inside the folder.
     """
     reader = spark.readStream.schema(SUBMISSIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(source).withColumn("_event_time", F.col("received_at").cast("timestamp"))
+    return reader.parquet(source)
 
 
 def _run(writer, available_now: bool = True):
@@ -84,12 +79,14 @@ def dedupe_stream(
     available_now: bool = True,
     glob: str | None = None,
 ):
-    """Emit each submission once; later copies are dropped using bounded streaming state."""
+    """Emit each submission once; later copies are dropped, however late they or the first arrive.
+
+    The state holds every id seen. A watermark would bound it, but it would also
+    drop first arrivals from files that are read after newer ones.
+    """
     stream = submission_stream(spark, source, files_per_batch, glob)
-    deduped = (
-        stream.withWatermark("_event_time", DEDUPE_DELAY)
-        .dropDuplicatesWithinWatermark(["submission_id"])
-        .select("submission_id", "user_handle", "submitted_at", "received_at", "text")
+    deduped = stream.dropDuplicates(["submission_id"]).select(
+        "submission_id", "user_handle", "submitted_at", "received_at", "text"
     )
     writer = deduped.writeStream.format("parquet").option("path", output).option(
         "checkpointLocation", checkpoint
@@ -109,14 +106,12 @@ def user_hour_counts(
 ):
     """Per user and posting hour: counts by label and of late arrivals, late rows included.
 
-    Copies are dropped with bounded streaming state; each micro-batch then
+    Copies are dropped by the ids in the streaming state; each micro-batch then
     scores its rows and writes partial counts under its batch id. Late rows
     (posted long before they arrive) still land in their posting hour.
     """
     stream = submission_stream(spark, source, files_per_batch, glob)
-    deduped = stream.withWatermark("_event_time", DEDUPE_DELAY).dropDuplicatesWithinWatermark(
-        ["submission_id"]
-    )
+    deduped = stream.dropDuplicates(["submission_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         scored = model.score(
