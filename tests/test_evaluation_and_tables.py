@@ -13,7 +13,7 @@ from textlens.functions.stats import normal_quantile
 from textlens.operators import evaluation as E
 from textlens.operators.features import LabelIndexer, assemble, sanitize_columns, split_part
 from textlens.operators import ordinals
-from textlens.operators.ordinals import rank_rows, top_k, with_ordinal, zip_by_position
+from textlens.operators.ordinals import top_k, with_ordinal, zip_by_position
 from textlens.sources import files
 
 
@@ -104,21 +104,17 @@ def test_top_k_paths_agree(spark, monkeypatch, k):
     want = [(t, n, i + 1) for i, (t, n) in enumerate(want)]
     small = top_k(df, order, k).select("term", "n", "rank").orderBy("rank").collect()
     monkeypatch.setattr(ordinals, "MAX_SINGLE_TASK_TOP_K", 0)
-    monkeypatch.setattr(ordinals, "MAX_SINGLE_TASK_ROWS", 0)
     spread = top_k(df, order, k).select("term", "n", "rank").orderBy("rank").collect()
     assert [tuple(r) for r in small] == want
     assert [tuple(r) for r in spread] == want
 
 
-def test_rank_rows_paths_agree(spark, monkeypatch):
+def test_ordinals_of_a_whole_table(spark):
     rows = [("b", 3), ("a", 3), ("c", 9), ("d", 1), ("e", 3), ("f", 0), ("g", 9)]
     df = spark.createDataFrame(rows, "term string, n long").repartition(3)
-    order = [F.col("n").desc(), F.col("term").asc()]
     want = [(t, n, i + 1) for i, (t, n) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))]
-    small = rank_rows(df, order).select("term", "n", "rank").orderBy("rank").collect()
-    monkeypatch.setattr(ordinals, "MAX_SINGLE_TASK_ROWS", 0)
-    spread = rank_rows(df, order).select("term", "n", "rank").orderBy("rank").collect()
-    assert [tuple(r) for r in small] == want == [tuple(r) for r in spread]
+    ranked = with_ordinal(df, [F.col("n").desc(), F.col("term").asc()], name="rank")
+    assert [tuple(r) for r in ranked.select("term", "n", "rank").orderBy("rank").collect()] == want
 
 
 def test_split_is_stable(spark):

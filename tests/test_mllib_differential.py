@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.feature import IDF, CountVectorizerModel, NGram, RegexTokenizer, StopWordsRemover
 from pyspark.sql import functions as F
 
-from textlens.operators.lexicon import load_words
+from textlens.operators.lexicon import StopWords
 from textlens.plans import text_jobs
 from textlens.plans.common import distinct_submissions, table
 
@@ -32,7 +32,7 @@ def test_tokens_equal_regex_tokenizer(spark, sf001, mllib_tokens):
 
 
 def test_stop_words_equal_stop_words_remover(spark, sf001, mllib_tokens):
-    words = load_words(table(spark, sf001, "word_lists"), "stop", "en")
+    words = StopWords.load(table(spark, sf001, "word_lists"), "stop", "en").by_lang[None]
     remover = StopWordsRemover(inputCol="tokens", outputCol="content", stopWords=words, caseSensitive=False)
     theirs = _by_id(remover.transform(mllib_tokens), "content")
     ours = _by_id(text_jobs.remove_stop_words(spark, sf001).where(F.col("content").isNotNull()), "content")

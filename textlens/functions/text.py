@@ -34,13 +34,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(text: Column | str, spaced: bool = False) -> Column:
     """Delete every character that is not an ASCII letter or a space.
 
     Case is kept and nothing is trimmed, so ``Good,bad`` becomes ``Goodbad``
-    and line breaks glue words together.
+    and line breaks glue words together. With ``spaced``, commas and full stops
+    become spaces first, which gives ``Good bad``.
     """
-    return F.regexp_replace(_col(text), r"[^A-Za-z ]", "")
+    source = F.translate(_col(text), ",.", "  ") if spaced else _col(text)
+    return F.regexp_replace(source, r"[^A-Za-z ]", "")
 
 
 def clean_text_unicode(text: Column | str) -> Column:
@@ -53,16 +55,16 @@ def word_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(r"[a-z0-9_]+"), 0)
 
 
-def letter_tokens(text: Column | str) -> Column:
+def letter_tokens(text: Column | str, spaced: bool = False) -> Column:
     """Lower-cased runs of ASCII letters after :func:`clean_text`.
 
     This is the scoring path's tokenization: punctuation is deleted first, so
-    words around it are glued, then the text is split on spaces.
+    words around it are glued unless ``spaced``, then the text is split on spaces.
     """
     # The cleaned text holds only letters and spaces, so splitting on single
     # spaces and dropping the empty pieces gives the letter runs without a
     # second regular-expression pass.
-    return F.filter(F.split(F.lower(clean_text(text)), " "), lambda t: t != F.lit(""))
+    return F.filter(F.split(F.lower(clean_text(text, spaced)), " "), lambda t: t != F.lit(""))
 
 
 def normalize_tokens(text: Column | str) -> Column:
@@ -106,38 +108,42 @@ def extend_ngrams(shorter: Column, tokens: Column, n: int) -> Column:
     )
 
 
-def ngram_range(tokens: Column | str, max_n: int) -> Column:
-    """All 1- to ``max_n``-grams of the tokens, in order of n, then position."""
-    arr = _col(tokens)
-    return F.concat(*[ngrams(arr, n) for n in range(1, max_n + 1)])
-
-
 def _mark_clauses(clauses: Column, negators: Iterable[str]) -> Column:
     """Prefix ``not_`` to tokens preceded by an odd number of negators, per clause.
 
-    ``clauses`` is ``array<array<string>>``. Negator positions are gathered once
-    per clause; each token then counts the positions before it.
+    ``clauses`` is ``array<array<string>>``. A clause is cut after each of its
+    negators; every second piece is marked. Each token is in one piece, so the
+    cost grows with the tokens, however many of them are negators.
     """
     negs = list(negators)
-    with_pos = F.transform(
+    with_cuts = F.transform(
         clauses,
         lambda ts: F.struct(
             ts.alias("t"),
-            F.filter(
-                F.transform(ts, lambda x, i: F.when(x.isin(negs), i).otherwise(F.lit(-1))),
-                lambda p: p >= 0,
-            ).alias("p"),
+            F.concat(
+                F.array(F.lit(-1)),
+                F.filter(
+                    F.transform(ts, lambda x, i: F.when(x.isin(negs), i).otherwise(F.lit(-1))),
+                    lambda p: p >= 0,
+                ),
+                F.array(F.size(ts) - 1),
+            ).alias("cuts"),
         ),
     )
+
+    def piece(s: Column, cut: Column, k: Column) -> Column:
+        tokens = F.slice(s["t"], cut + 2, F.get(s["cuts"], k + 1) - cut)
+        return F.when(k % 2 == 0, tokens).otherwise(
+            F.transform(tokens, lambda x: F.concat(F.lit(NEGATION_PREFIX), x))
+        )
+
     return F.transform(
-        with_pos,
-        lambda s: F.when(F.size(s["p"]) == 0, s["t"]).otherwise(
-            F.transform(
-                s["t"],
-                lambda x, i: F.when(
-                    F.size(F.filter(s["p"], lambda q: q < i)) % 2 == 1,
-                    F.concat(F.lit(NEGATION_PREFIX), x),
-                ).otherwise(x),
+        with_cuts,
+        lambda s: F.when(F.size(s["cuts"]) == 2, s["t"]).otherwise(
+            F.flatten(
+                F.transform(
+                    F.slice(s["cuts"], 1, F.size(s["cuts"]) - 1), lambda cut, k: piece(s, cut, k)
+                )
             )
         ),
     )
@@ -161,12 +167,3 @@ def clause_tokens(text: Column | str) -> Column:
 def mark_negation_in_text(text: Column | str, negators: Iterable[str] = ALL_NEGATORS) -> Column:
     """Negation marks on raw text, resetting the count at each clause break."""
     return F.flatten(_mark_clauses(clause_tokens(text), negators))
-
-
-def sentence_features(tokens: Column | str, max_n: int) -> Column:
-    """Distinct 1- to ``max_n``-grams of negation-marked tokens: a text's model features.
-
-    For large tables prefer materializing the marks as a column first, as
-    :class:`textlens.operators.sentiment.FeatureSpec` does.
-    """
-    return F.array_distinct(ngram_range(mark_negation(tokens), max_n))

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions.stats import normal_quantile
+from textlens.operators.features import bounded_broadcast
 from textlens.operators.ordinals import with_ordinal
+from textlens.session import materialize
 
 
 def safe_ratio(num: Column, den: Column) -> Column:
@@ -170,7 +172,7 @@ def normal_qq(
         F.count(F.lit(1)).alias("_n"), F.avg(v).alias("_mean"), F.stddev_samp(v).alias("_sd")
     ).where((F.col("_n") >= 2) & (F.col("_sd") > 0))
     ranked = with_ordinal(df, [value_col, tie_col], partition_by=groups, name="_rank")
-    joined = ranked.join(moments, on=groups, how="inner")
+    joined = ranked.join(bounded_broadcast(materialize(moments)), on=groups, how="inner")
     i = F.col("_rank").cast("double")
     theo = normal_quantile((i - F.lit(0.5)) / F.col("_n"))
     z = (v - F.col("_mean")) / F.col("_sd")

@@ -44,16 +44,9 @@ class KeyedTable:
         while adaptive execution still splits an oversized batch over
         several tasks.
         """
-        spark = rows.sparkSession
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(key)
-        spark.conf.set(key, "dynamic")
-        try:
-            rows.withColumnRenamed(batch_col, "batch").hint("rebalance", "batch").write.mode(
-                "overwrite"
-            ).partitionBy("batch").parquet(self.path)
-        finally:
-            spark.conf.set(key, previous)
+        rows.withColumnRenamed(batch_col, "batch").hint("rebalance", "batch").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch").parquet(self.path)
 
     def read(self) -> DataFrame:
         try:
@@ -68,10 +61,10 @@ class KeyedTable:
 class CountStore:
     """Per-feature ``pos`` / ``neg`` document counts that grow by merging new texts.
 
-    Version ``n`` holds the full, unfiltered count table and the ids of every
-    text merged so far. A merge skips texts whose id is already recorded,
+    Version ``n`` holds the full, unfiltered count table and the ids of the
+    texts that the merge added. A merge skips texts whose id is already recorded,
     adds the remaining texts' counts feature by feature and writes version
-    ``n + 1``; the id list is written last and marks the version complete.
+    ``n + 1``; its id list is written last and marks the version complete.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: FeatureSpec, key: str = "text_id"):
@@ -79,10 +72,9 @@ class CountStore:
 
     def _version(self) -> int:
         try:
-            versions = self.spark.read.parquet(f"{self.path}/merged").select("v").distinct().collect()
+            return self.spark.read.parquet(f"{self.path}/merged").agg(F.max("v")).first()[0] or 0
         except AnalysisException:
             return 0
-        return max((r["v"] for r in versions), default=0)
 
     def counts(self) -> DataFrame:
         v = self._version()
@@ -91,10 +83,9 @@ class CountStore:
         return self.spark.read.parquet(f"{self.path}/counts/v={v}")
 
     def merged_ids(self) -> DataFrame | None:
-        v = self._version()
-        if v == 0:
+        if self._version() == 0:
             return None
-        return self.spark.read.parquet(f"{self.path}/merged/v={v}")
+        return self.spark.read.parquet(f"{self.path}/merged").select(self.key)
 
     def merge(self, texts: DataFrame, text_col: str = "text", label_col: str = "label") -> int:
         """Merge labelled texts; returns the number of newly counted documents."""
@@ -116,9 +107,6 @@ class CountStore:
         )
         v = self._version() + 1
         merged.write.mode("overwrite").parquet(f"{self.path}/counts/v={v}")
-        ids = docs.select(self.key)
-        if seen is not None:
-            ids = seen.unionByName(ids)
-        ids.write.mode("overwrite").parquet(f"{self.path}/merged/v={v}")
+        docs.select(self.key).write.mode("overwrite").parquet(f"{self.path}/merged/v={v}")
         docs.unpersist()
         return n_new

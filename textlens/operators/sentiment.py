@@ -76,9 +76,10 @@ class FeatureSpec:
 
     max_n: int = 3
     lemmatizer: Lemmatizer | None = None
+    spaced: bool = False  # commas and full stops keep words apart
 
     def tokens(self, df: DataFrame, text_col: str, key_cols: Sequence[str]) -> DataFrame:
-        out = df.withColumn("_tokens", letter_tokens(F.col(text_col)))
+        out = df.withColumn("_tokens", letter_tokens(F.col(text_col), self.spaced))
         if self.lemmatizer is not None:
             out = self.lemmatizer.apply_frame(out, "_tokens", "_tokens", key_cols)
         return out
@@ -223,9 +224,10 @@ class SentimentModel:
         min_count: int = 2,
         top_k: int | None = None,
         lemmatizer: Lemmatizer | None = None,
+        spaced: bool = False,
     ) -> SentimentModel:
         """Train from raw ``POS``/``NEG`` labels; counts are written under ``work_path``."""
-        spec = FeatureSpec(max_n=max_n, lemmatizer=lemmatizer)
+        spec = FeatureSpec(max_n=max_n, lemmatizer=lemmatizer, spaced=spaced)
         docs = training_documents(texts, text_col, label_col, key_cols)
         keys = list(key_cols) if key_cols else []
         counts = feature_counts(docs, spec, text_col, "_polarity", keys)
@@ -252,7 +254,7 @@ class SentimentModel:
     # ---- persistence ----------------------------------------------------
     def params(self) -> dict:
         return {"max_n": self.spec.max_n, "min_count": self.min_count, "top_k": self.top_k,
-                "lemmas": self.spec.lemmatizer is not None, "format": 1}
+                "lemmas": self.spec.lemmatizer is not None, "spaced": self.spec.spaced, "format": 1}
 
     def save(self, path: str) -> None:
         """Write weights, counts, lemma table and parameters under ``path``, replacing it."""
@@ -275,7 +277,7 @@ class SentimentModel:
         lemmatizer = None
         if params.get("lemmas"):
             lemmatizer = Lemmatizer.from_table(spark.read.parquet(f"{path}/lemmas"))
-        spec = FeatureSpec(max_n=params["max_n"], lemmatizer=lemmatizer)
+        spec = FeatureSpec(max_n=params["max_n"], lemmatizer=lemmatizer, spaced=params.get("spaced", False))
         weights = spark.read.parquet(f"{path}/weights")
         try:
             counts = spark.read.parquet(f"{path}/counts")

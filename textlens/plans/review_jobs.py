@@ -9,11 +9,12 @@ from textlens.operators import evaluation as E
 from textlens.operators.features import (
     LabelIndexer,
     assemble,
+    bounded_broadcast,
     decode_with_list,
     sanitize_columns as sanitize,
 )
 from textlens.plans.common import table
-from textlens.session import work_dir
+from textlens.session import materialize, work_dir
 
 NUMERIC_REVIEW_FEATURES = ["stars", "price_eur", "helpful_votes", "review_chars"]
 CATEGORICAL_REVIEW_COLUMNS = ["product_category", "store_region", "device", "recommend"]
@@ -122,7 +123,7 @@ def regression_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.stddev_samp("residual").alias("_sd"),
     )
     ranked = with_ordinal(fits, ["residual", "fit_id"], partition_by=["model_name"], name="qq_rank")
-    joined = ranked.join(moments, "model_name")
+    joined = ranked.join(bounded_broadcast(materialize(moments)), "model_name")
     ok = (F.col("_n") >= 2) & (F.col("_sd") > 0)
     i = F.col("qq_rank").cast("double")
     theo = F.round(normal_quantile((i - F.lit(0.5)) / F.col("_n")), 5)

@@ -13,13 +13,7 @@ from textlens.functions.arrow_helpers import make_string_mapper
 from textlens.functions.porter import porter_stem
 from textlens.operators.arrays import explode_array, posexplode_array
 from textlens.operators.features import Vocabulary, document_frequency as doc_freq, term_counts
-from textlens.operators.lexicon import (
-    load_words,
-    load_words_by_lang,
-    remove_words,
-    remove_words_by_lang,
-    stem_tokens,
-)
+from textlens.operators.lexicon import StopWords, stem_tokens
 from textlens.plans.common import distinct_submissions, lemmatizer, normalized_lang, table
 from textlens.session import materialize, work_dir
 
@@ -31,8 +25,9 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_submissions(spark, data_dir, "text")
 
 
-def _stop_words(spark: SparkSession, data_dir: str) -> list[str]:
-    return load_words(table(spark, data_dir, "word_lists"), "stop", "en")
+def stop_words(spark: SparkSession, data_dir: str) -> StopWords:
+    """The English stop words."""
+    return StopWords.load(table(spark, data_dir, "word_lists"), "stop", "en")
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,30 +133,27 @@ def preprocess_chain(spark: SparkSession, data_dir: str, drop_stop: bool = False
         F.transform(F.col("_stems"), lambda t: F.regexp_replace(t, r"[^A-Za-z]", "")),
         lambda t: t != F.lit(""),
     )
+    subs = subs.withColumn("final", F.coalesce(letters, F.array().cast("array<string>")))
     if drop_stop:
-        letters = remove_words(letters, _stop_words(spark, data_dir))
-    return subs.select("submission_id", F.coalesce(letters, F.array().cast("array<string>")).alias("final"))
+        subs = stop_words(spark, data_dir).remove(subs, "final", "final", ["submission_id"])
+    return subs.select("submission_id", "final")
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens without English stop words, order and repeats kept."""
-    words = _stop_words(spark, data_dir)
-    return _texts(spark, data_dir).select(
-        "submission_id", remove_words(T.word_tokens(F.col("text")), words).alias("content")
-    )
+    tok = _texts(spark, data_dir).select("submission_id", T.word_tokens(F.col("text")).alias("tokens"))
+    content = stop_words(spark, data_dir).remove(tok, "tokens", "content", ["submission_id"])
+    return content.select("submission_id", "content")
 
 
 def remove_custom_stop_words(spark: SparkSession, data_dir: str, list_name: str = "stop") -> DataFrame:
-    """Stop words chosen per row by its language from a named list."""
-    by_lang = load_words_by_lang(table(spark, data_dir, "word_lists"), list_name)
-    subs = distinct_submissions(spark, data_dir, "lang", "text").withColumn(
-        "lang", F.lower(F.trim(F.col("lang")))
-    )
-    return subs.select(
-        "submission_id",
-        "lang",
-        remove_words_by_lang(T.word_tokens(F.col("text")), F.col("lang"), by_lang).alias("content"),
+    """Stop words chosen per row by its language from a named list; ``lang`` is trimmed and lower-cased."""
+    words = StopWords.load(table(spark, data_dir, "word_lists"), list_name)
+    tok = distinct_submissions(spark, data_dir, "lang", "text").select(
+        "submission_id", F.lower(F.trim(F.col("lang"))).alias("lang"), T.word_tokens(F.col("text")).alias("tokens")
     )
+    content = words.remove(tok, "tokens", "content", ["submission_id"], "lang")
+    return content.select("submission_id", "lang", "content")
 
 
 def ngrams(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -184,13 +176,12 @@ def stem(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_texts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the token table: clean text, tokens, content, bigrams and lemmas."""
     lem = lemmatizer(spark, data_dir)
-    words = _stop_words(spark, data_dir)
     subs = _texts(spark, data_dir).select(
         "submission_id",
         T.clean_text(F.col("text")).alias("clean"),
         T.word_tokens(F.col("text")).alias("tokens"),
     )
-    subs = subs.withColumn("content", remove_words(F.col("tokens"), words))
+    subs = stop_words(spark, data_dir).remove(subs, "tokens", "content", ["submission_id"])
     subs = subs.withColumn("bigrams", T.ngrams(F.col("content"), 2))
     subs = lem.apply_frame(subs, "content", "lemmas", ["submission_id"])
     path = output_path or work_dir(spark, "token-table")
@@ -200,22 +191,14 @@ def preprocess_texts(spark: SparkSession, data_dir: str, output_path: str | None
     return spark.read.parquet(path)
 
 
-def content_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct submissions with their stop-word-free tokens in ``content``."""
-    words = _stop_words(spark, data_dir)
-    return _texts(spark, data_dir).select(
-        "submission_id", remove_words(T.word_tokens(F.col("text")), words).alias("content")
-    )
-
-
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each content term per submission."""
-    return term_counts(content_terms(spark, data_dir), "submission_id", "content")
+    return term_counts(remove_stop_words(spark, data_dir), "submission_id", "content")
 
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of submissions whose content holds each term."""
-    return doc_freq(content_terms(spark, data_dir), "submission_id", "content")
+    return doc_freq(remove_stop_words(spark, data_dir), "submission_id", "content")
 
 
 def count_vectorize(
@@ -242,7 +225,7 @@ def tf_idf(spark: SparkSession, data_dir: str, vocab: int = 500, min_df: int = 5
     """
     subs = table(spark, data_dir, "submissions")
     n_docs = subs.where(F.col("text").isNotNull()).select("submission_id").distinct().count()
-    docs = content_terms(spark, data_dir).where(F.col("content").isNotNull())
+    docs = remove_stop_words(spark, data_dir).where(F.col("content").isNotNull())
     tf = materialize(term_counts(docs, "submission_id", "content"))
     stats = tf.groupBy("term").agg(F.sum("tf").alias("n"), F.count(F.lit(1)).alias("df"))
     top = stats.orderBy(F.col("n").desc(), F.col("term").asc()).limit(vocab)

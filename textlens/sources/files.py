@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from textlens.sources.tables import check_schema
+from textlens.sources.tables import check_files
 
 # Timestamps without time zone, written to the microsecond.
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -113,6 +113,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema, refusing files whose stored schema differs."""
-    check_schema(spark.read.parquet(path).schema, schema, path)
+    """Read Parquet with a declared schema, refusing it if any file's stored schema differs."""
+    check_files(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
