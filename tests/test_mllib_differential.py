@@ -49,7 +49,7 @@ def test_tf_idf_weights_equal_idf_stage(spark, sf001):
     ours = text_jobs.tf_idf(spark, sf001).collect()
     idf_ours = {r["term"]: r["tfidf"] / r["tf"] for r in ours}
     vocabulary = sorted(idf_ours)
-    docs = text_jobs.content_terms(spark, sf001).where(F.col("content").isNotNull())
+    docs = text_jobs.remove_stop_words(spark, sf001).where(F.col("content").isNotNull())
     counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="content", outputCol="tf").transform(docs)
     idf = IDF(inputCol="tf", outputCol="w", minDocFreq=5).fit(counts).idf.toArray()
     for term, weight in zip(vocabulary, idf):

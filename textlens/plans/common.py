@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.operators.lexicon import Lemmatizer
+from textlens.operators.lexicon import Lemmatizer, StopWords
 from textlens.operators.sentiment import SentimentModel
 from textlens.session import work_dir
 from textlens.sources.tables import read_table, stored_files, table_path
@@ -33,6 +33,11 @@ def normalized_lang(col: str = "lang") -> Column:
     return F.coalesce(F.lower(F.trim(F.col(col))), F.lit("unknown"))
 
 
+def stop_words(spark: SparkSession, data_dir: str) -> StopWords:
+    """The English stop words."""
+    return StopWords.load(table(spark, data_dir, "word_lists"), "stop", "en")
+
+
 # Results that later jobs of a session use again, by session, folder and kind, each with
 # the state of the files it was made from; changed files make it anew.
 _MADE: dict[tuple, tuple[tuple, object]] = {}

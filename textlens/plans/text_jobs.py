@@ -14,7 +14,7 @@ from textlens.functions.porter import porter_stem
 from textlens.operators.arrays import explode_array, posexplode_array
 from textlens.operators.features import Vocabulary, document_frequency as doc_freq, term_counts
 from textlens.operators.lexicon import StopWords, stem_tokens
-from textlens.plans.common import distinct_submissions, lemmatizer, normalized_lang, table
+from textlens.plans.common import distinct_submissions, lemmatizer, normalized_lang, stop_words, table
 from textlens.session import materialize, work_dir
 
 # Heavy hitters: a term is reported when its count reaches this share of all tokens.
@@ -25,11 +25,6 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_submissions(spark, data_dir, "text")
 
 
-def stop_words(spark: SparkSession, data_dir: str) -> StopWords:
-    """The English stop words."""
-    return StopWords.load(table(spark, data_dir, "word_lists"), "stop", "en")
-
-
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """ASCII-only and letter-only cleaned forms of each submission text."""
     return _texts(spark, data_dir).select(
