@@ -6,6 +6,10 @@ Both copies of a passage choose the same anchors, so equal anchors bring its
 occurrences together. Each task sorts the suffixes at its anchors, scans their
 common-prefix intervals with a stack, and tests how the occurrences of an interval
 extend to the left; that gives each occurrence its longest repeat.
+
+An anchor with very many different surroundings, as at the ends of a passage that
+much of the corpus shares, never meets in one task: there the 200-byte strings
+around it are counted by hash, which gives the same ranges.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from textlens.session import materialize
 REPEAT, GRAM = 200, 50
 LEFT = REPEAT - GRAM
 """An anchor in a repeated passage starts at most this many bytes after the passage."""
+GROUP_OCCURRENCES = 10_000
+"""Up to so many different surroundings of an anchor (350 bytes each) are sorted in one task."""
 
 
 def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -143,12 +149,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found = materialize(found.join(bounded_broadcast(materialize(repeated)), "gram"))
     contexts = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("one"))
     contexts = materialize(contexts)
-    mixed = contexts.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
+    mixed = contexts.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
     whole = found.join(contexts.where("n > 1").select("gram", "around"), ["gram", "around"])
     whole = whole.select("row", F.greatest(F.col("at") - LEFT, F.lit(0)).alias("first"), "last").where(F.col("last") - F.col("first") >= REPEAT)
-    edges = contexts.join(mixed, "gram").select("gram", "one.*")
-    partial = _edge_repeats(keyed, materialize(edges))
-    spans = whole.union(partial).groupBy("row")
+    edges = materialize(contexts.join(mixed, "gram").select("gram", "kinds", "one.*"))
+    spans = whole.union(_edge_repeats(keyed, edges.where(F.col("kinds") <= GROUP_OCCURRENCES)))
+    spans = spans.union(_counted_repeats(keyed, edges.where(F.col("kinds") > GROUP_OCCURRENCES))).groupBy("row")
     return spans.agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
 
@@ -195,14 +201,51 @@ def _edge_repeats(keyed: DataFrame, edges: DataFrame) -> DataFrame:
                 ["row", "first", "last"],
             )
 
-    places = edges.groupBy("row").agg(F.collect_list(F.struct("gram", "at")).alias("places"))
-
-    cuts = keyed.join(bounded_broadcast(places), "row").select("row", "text", "places")
-    cuts = cuts.mapInArrow(cut, "row long, gram long, at int, left binary, right binary")
+    cuts = _with_places(keyed, edges).mapInArrow(cut, "row long, gram long, at int, left binary, right binary")
     sorted_cuts = cuts.repartition("gram").sortWithinPartitions("gram")
     return sorted_cuts.mapInArrow(scan, "row long, first int, last int")
 
 
+def _with_places(keyed: DataFrame, edges: DataFrame) -> DataFrame:
+    """`(row, text, places)`: the texts that hold anchors of `edges`, and where."""
+    places = edges.groupBy("row").agg(F.collect_list(F.struct("gram", "at")).alias("places"))
+    return keyed.join(bounded_broadcast(places), "row").select("row", "text", "places")
+
+
+def _counted_repeats(keyed: DataFrame, edges: DataFrame) -> DataFrame:
+    """The spans of `_edge_repeats` for anchors with any number of occurrences.
+
+    Each string of `REPEAT` bytes around an anchor becomes a row. Those found more
+    than once are told by a count that combines before the shuffle, so no task
+    holds the occurrences of an anchor.
+    """
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text, places in zip(batch.column("row"), batch.column("text"), batch.column("places").to_pylist()):
+                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                for place in places:
+                    at = place["at"]
+                    first = max(at - LEFT, 0)
+                    around = data[first : at + REPEAT]
+                    if len(around) < REPEAT:
+                        continue
+                    hashes = rolling_hashes(around, REPEAT).view(np.int64)
+                    size = len(hashes)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(row, size), pa.repeat(place["gram"], size), pa.repeat(pa.scalar(at, pa.int32()), size),
+                         pa.array(np.arange(first, first + size), pa.int32()), pa.array(hashes)],
+                        ["row", "gram", "at", "first", "string"],
+                    )
+
+    found = _with_places(keyed, edges).mapInArrow(strings, "row long, gram long, at int, first int, string long")
+    found = materialize(found.withColumn("before", F.col("at") - F.col("first")))
+    key = ["gram", "before", "string"]
+    repeated = materialize(found.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key))
+    reach = found.join(bounded_broadcast(repeated), key).groupBy("row", "at")
+    return reach.agg(F.min("first").alias("first"), (F.max("first") + REPEAT).alias("last")).select("row", "first", "last")
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Batches of rows sorted by `gram`, cut so that no group spans two of them."""
     held: list[pa.RecordBatch] = []
