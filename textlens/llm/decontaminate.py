@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.llm.native_text import letter_words, lower_ascii
-from textlens.operators.features import bounded_broadcast
+from textlens.llm.small_tables import broadcast_if_small
 from textlens.session import materialize
 
 WINDOW = 13
@@ -35,10 +35,10 @@ def _lookup(words: DataFrame, passages: DataFrame, width: int) -> DataFrame:
     starts = F.transform("words", lambda w, k: opening(w, F.get("words", k + 1)))
     windows = words.select("doc_id", "words", starts.alias("starts"))
     windows = windows.select("doc_id", "words", F.posexplode_outer("starts").alias("first", "opening"))
-    windows = windows.join(bounded_broadcast(openings), "opening").where(F.col("first") + width <= F.size("words"))
+    windows = windows.join(broadcast_if_small(openings), "opening").where(F.col("first") + width <= F.size("words"))
     window = F.slice("words", F.col("first") + 1, F.lit(width))
     windows = windows.select("doc_id", (F.col("first") + 1).alias("first"), window.alias("window"))
-    hits = windows.withColumn("hash", F.xxhash64("window")).join(bounded_broadcast(passages), "hash").where("window = passage")
+    hits = windows.withColumn("hash", F.xxhash64("window")).join(broadcast_if_small(passages), "hash").where("window = passage")
     return hits.select("doc_id", "first", (F.col("first") + width - 1).alias("last"), "hash")
 
 

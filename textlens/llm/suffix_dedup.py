@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.llm.byte_arrays import _BYTE_CODES, _MULTIPLIER, mix, rolling_hashes, text_pieces
-from textlens.operators.features import bounded_broadcast
+from textlens.llm.small_tables import broadcast_if_small
 from textlens.session import materialize
 
 REPEAT, GRAM = 200, 50
@@ -124,10 +124,10 @@ def row_key() -> Column:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """`(row, spans)`: byte ranges (first, last) that a repeat around an anchor covers.
+    """`(row, firsts, lasts)`: the byte ranges that repeats cover, merged and in order.
 
-    `row` is the hash of id and text that `row_key` gives. Ranges may overlap;
-    texts without any are left out.
+    `row` is the hash of id and text that `row_key` gives. Texts without any are
+    left out.
     """
     keyed = docs.select(row_key(), "text")
 
@@ -146,7 +146,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found = materialize(keyed.mapInArrow(describe, "row long, gram long, around long, at int, last int"))
     # Anchors that occur once repeat nothing; where all surroundings are equal too, all of them repeat.
     repeated = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    found = materialize(found.join(bounded_broadcast(materialize(repeated)), "gram"))
+    found = materialize(found.join(broadcast_if_small(materialize(repeated)), "gram"))
     contexts = found.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("one"))
     contexts = materialize(contexts)
     mixed = contexts.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
@@ -155,7 +155,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     edges = materialize(contexts.join(mixed, "gram").select("gram", "kinds", "one.*"))
     spans = whole.union(_edge_repeats(keyed, edges.where(F.col("kinds") <= GROUP_OCCURRENCES)))
     spans = spans.union(_counted_repeats(keyed, edges.where(F.col("kinds") > GROUP_OCCURRENCES))).groupBy("row")
-    return spans.agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    spans = spans.agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = [_merge(spans) for spans in batch.column("spans").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), *(pa.array([[s[k] for s in m] for m in merged], pa.list_(pa.int32())) for k in (0, 1))],
+                ["row", "firsts", "lasts"],
+            )
+
+    return spans.mapInArrow(merge, "row long, firsts array<int>, lasts array<int>")
 
 
 def _edge_repeats(keyed: DataFrame, edges: DataFrame) -> DataFrame:
@@ -209,7 +219,7 @@ def _edge_repeats(keyed: DataFrame, edges: DataFrame) -> DataFrame:
 def _with_places(keyed: DataFrame, edges: DataFrame) -> DataFrame:
     """`(row, text, places)`: the texts that hold anchors of `edges`, and where."""
     places = edges.groupBy("row").agg(F.collect_list(F.struct("gram", "at")).alias("places"))
-    return keyed.join(bounded_broadcast(places), "row").select("row", "text", "places")
+    return keyed.join(broadcast_if_small(places), "row").select("row", "text", "places")
 
 
 def _counted_repeats(keyed: DataFrame, edges: DataFrame) -> DataFrame:
@@ -242,7 +252,7 @@ def _counted_repeats(keyed: DataFrame, edges: DataFrame) -> DataFrame:
     found = materialize(found.withColumn("before", F.col("at") - F.col("first")))
     key = ["gram", "before", "string"]
     repeated = materialize(found.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key))
-    reach = found.join(bounded_broadcast(repeated), key).groupBy("row", "at")
+    reach = found.join(broadcast_if_small(repeated), key).groupBy("row", "at")
     return reach.agg(F.min("first").alias("first"), (F.max("first") + REPEAT).alias("last")).select("row", "first", "last")
 
 
@@ -264,9 +274,9 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _merge(spans: list[dict] | None) -> list[tuple[int, int]]:
+def _merge(spans: list[dict]) -> list[tuple[int, int]]:
     out: list[tuple[int, int]] = []
-    for first, last in sorted((s["first"], s["last"]) for s in spans or ()):
+    for first, last in sorted((s["first"], s["last"]) for s in spans):
         if out and first <= out[-1][1]:
             out[-1] = (out[-1][0], max(last, out[-1][1]))
         else:
@@ -284,15 +294,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     spans = materialize(repeated_spans(docs))
     keyed = docs.select("doc_id", row_key(), "text")
-    joined = keyed.join(bounded_broadcast(spans), "row", "left").select("doc_id", "text", "spans")
+    joined = keyed.join(broadcast_if_small(spans), "row", "left").select("doc_id", "text", "firsts", "lasts")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranges = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
         for batch in batches:
             removed, kept, sizes = [], [], []
-            for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
+            for text, firsts, lasts in zip(*(batch.column(name) for name in ("text", "firsts", "lasts"))):
                 data = (text.as_py() or "").encode()
-                gone = _merge(spans)
+                gone = list(zip(firsts.as_py() or (), lasts.as_py() or ()))
                 ends = [0, *(x for s in gone for x in s), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(ends[::2], ends[1::2])))
                 removed.append([{"first": a, "last": b} for a, b in gone])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.llm.native_text import letter_words, lower_ascii
-from textlens.operators.features import bounded_broadcast
+from textlens.llm.small_tables import broadcast_if_small
 from textlens.session import materialize
 
 MAX_WORD = 20
@@ -110,7 +110,7 @@ def judge_addresses(pages: DataFrame, corpus: DataFrame, rules: Sequence[Rule])
     )
     labels = hosts.select("host", "block", "allow", F.explode_outer(telling(letter_words(F.col("host")))).alias("label"))
     split = segment_labels(labels, corpus)
-    host_words = labels.join(bounded_broadcast(materialize(split)), "label").select("host", "block", "allow", F.explode("words").alias("word"))
+    host_words = labels.join(broadcast_if_small(materialize(split)), "label").select("host", "block", "allow", F.explode("words").alias("word"))
     host_words = materialize(host_words.where(~F.col("word").isin(in_rules)))
 
     ruled = pages.where("verdict is not null")
@@ -122,12 +122,12 @@ def judge_addresses(pages: DataFrame, corpus: DataFrame, rules: Sequence[Rule])
     blocked, decided = ruled.agg(F.count_if(F.col("verdict") == "block"), F.count("*")).first()
     prior = math.log((blocked + 1) / (decided - blocked + 1)) if decided else -1.0
     weight = F.ln((F.col("b") + 1) / (b + n_words + 1.0)) - F.ln((F.col("a") + 1) / (a + n_words + 1.0))
-    weights = bounded_broadcast(counts.select("word", weight.alias("weight")))
+    weights = broadcast_if_small(counts.select("word", weight.alias("weight")))
 
     host_scores = host_words.join(weights, "word").groupBy("host").agg(F.sum("weight").alias("by_host"))
     path_scores = pages.where("rule is null").select("path").distinct().select("path", F.explode_outer(path_words).alias("word"))
     path_scores = path_scores.join(weights, "word").groupBy("path").agg(F.sum("weight").alias("by_path"))
-    scored = pages.join(bounded_broadcast(materialize(host_scores)), "host", "left").join(bounded_broadcast(materialize(path_scores)), "path", "left")
+    scored = pages.join(broadcast_if_small(materialize(host_scores)), "host", "left").join(broadcast_if_small(materialize(path_scores)), "path", "left")
     score = prior + F.coalesce("by_host", F.lit(0.0)) + F.coalesce("by_path", F.lit(0.0))
     scored = scored.withColumn("block_score", score)
     verdict = F.coalesce("verdict", F.when(F.col("block_score") > 0, "block").otherwise("allow"))
