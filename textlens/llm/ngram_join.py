@@ -7,6 +7,11 @@ The join never lists the pairs of a group: each prefix n-gram points its
 documents at one of them, the hub, so documents that share any prefix n-gram
 share a hub. Pairs are then compared inside the hub's group, after length and
 position filters, and only links that connect new documents leave the task.
+
+A group too large for one task is cut into blocks that a few members, the pivots,
+all visit. Members found connected to one pivot are one component already, so only
+the rest still has to meet the other blocks. A large group of near copies thus costs
+time in proportion to its size.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ SKETCH_BITS = 18
 """The rarity sketch has 2**18 counters however large the corpus is."""
 BLOCK_SHINGLES = 4_000_000
 """A hub's group is compared in blocks of about this many n-grams (32 MB)."""
+PIVOTS = 8
+"""So many members of a group of several blocks visit every block."""
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -163,37 +170,66 @@ def _links(docs: DataFrame, members: DataFrame, nodes: DataFrame, bits: DataFram
             )
 
     def compare(group: pa.Table) -> pa.Table:
-        a, b = _connect(
-            group["node"].to_numpy(),
-            [np.frombuffer(t.as_buffer(), np.int64) for t in group["tokens"].combine_chunks()],
-            group["block"].to_numpy(),
-            percent,
+        node, pivot = group["node"].to_numpy(), group["pivot"].to_numpy(zero_copy_only=False)
+        tokens = [np.frombuffer(t.as_buffer(), np.int64) for t in group["tokens"].combine_chunks()]
+        label = _connect(tokens, group["block"].to_numpy(), percent)
+        moved = node[label] != node
+        # Per component, a pivot's key; members of components without one have none.
+        key = group["key"].to_numpy()
+        names = dict(zip(label[pivot].tolist(), key[pivot].tolist()))
+        named = [names.get(x) for x in label.tolist()]
+        out = pa.table(
+            {"a": pa.array(node), "b": pa.array(node[label]), "hub": group["hub"], "key": group["key"], "pivot": pa.array(named, pa.int64())}
         )
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        return out.filter(pa.array(moved | np.array([x is not None for x in named], bool)))
 
     def pick(group: pa.Table) -> pa.Table:
-        return group.select(["hub", "low", "high", "key", "block"]).filter(
+        return group.select(["hub", "low", "high", "key", "block", "pivot"]).filter(
             pa.array(_plausible(group["size"].to_numpy(), group["bits"].to_pylist(), percent))
         )
 
     wanted = members.select("key").distinct().join(nodes, "key").select("node", "key", "size")
     wanted = materialize(wanted.join(bits, ["node", "key"]))
-    sizes = members.join(wanted, "key").groupBy("hub").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    # Each pair of blocks is one group, so that no task holds all of a hot hub's members.
-    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    placed = members.join(sizes, "hub").select("hub", "key", "blocks", block.alias("block"))
-    placed = placed.select("hub", "key", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-    placed = placed.select(
-        "hub", "key", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high")
+    sized = wanted.select("key", "size")
+
+    def compared(placed: DataFrame) -> DataFrame:
+        # Parity bits rule out most members before any set of n-grams is sent.
+        rows = placed.join(wanted.select("key", "size", "bits"), "key").groupBy("hub", "low", "high")
+        placed = materialize(rows.applyInArrow(pick, "hub long, low int, high int, key long, block int, pivot boolean"))
+        chosen = placed.select("key").distinct().join(wanted, "key").select(F.col("node").alias("doc_id")).distinct()
+        texts = docs.join(bounded_broadcast(materialize(chosen)), "doc_id")
+        sets = texts.select("doc_id", "text").mapInArrow(sets_of, "node long, key long, tokens binary")
+        grouped = placed.join(sets, "key").groupBy("hub", "low", "high")
+        return materialize(grouped.applyInArrow(compare, "a long, b long, hub long, key long, pivot long"))
+
+    blocks = lambda size: F.coalesce(F.ceil(F.sum(size) / BLOCK_SHINGLES), F.lit(0)).cast("int")
+    block_of = lambda count: F.pmod(F.xxhash64("key"), F.greatest(count, F.lit(1))).cast("int")
+    pivots = F.array(*(F.min(F.when(F.pmod(F.xxhash64("key"), F.lit(PIVOTS)) == k, F.col("key"))) for k in range(PIVOTS)))
+    groups = members.join(sized, "key").groupBy("hub").agg(blocks(F.col("size")).alias("blocks"), F.array_compact(pivots).alias("pivots"))
+    pivot = (F.col("blocks") > 1) & F.array_contains("pivots", F.col("key"))
+    placed = members.join(materialize(groups), "hub").select("hub", "key", "blocks", pivot.alias("pivot"))
+    visits = F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block_of(F.col("blocks"))))
+    within = placed.select("hub", "key", "pivot", F.explode(visits).alias("low"))
+    links = compared(within.select("hub", "key", "pivot", "low", F.col("low").alias("high"), F.lit(0).alias("block")))
+
+    # The members connected to the pivot that has most need not meet each other again.
+    counts = links.where("pivot is not null").groupBy("hub", "pivot").agg(F.count("*").alias("n"))
+    most = counts.groupBy("hub").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot"))
+    settled = links.join(most, ["hub", "pivot"]).select("hub", "key", F.lit(True).alias("settled")).distinct()
+    several = placed.where("blocks > 1").select("hub", "key").join(settled, ["hub", "key"], "left").fillna(False, ["settled"])
+    several = materialize(several)
+    rest = several.join(sized, "key").groupBy("hub").agg(
+        blocks(F.when(~F.col("settled"), F.col("size"))).alias("open"), blocks(F.when(F.col("settled"), F.col("size"))).alias("done")
     )
-    # Parity bits rule out most members before any set of n-grams is sent.
-    rows = placed.join(wanted.select("key", "size", "bits"), "key").groupBy("hub", "low", "high")
-    placed = materialize(rows.applyInArrow(pick, "hub long, low int, high int, key long, block int"))
-    chosen = placed.select("key").distinct().join(wanted, "key").select(F.col("node").alias("doc_id")).distinct()
-    texts = docs.join(bounded_broadcast(materialize(chosen)), "doc_id")
-    sets = texts.select("doc_id", "text").mapInArrow(sets_of, "node long, key long, tokens binary")
-    grouped = placed.join(sets, "key").groupBy("hub", "low", "high")
-    return grouped.applyInArrow(compare, "a long, b long")
+    block = F.when(F.col("settled"), F.col("open") + block_of(F.col("done"))).otherwise(block_of(F.col("open")))
+    meets = F.sequence(F.lit(0), F.col("open") - 1 + F.when(F.col("settled"), 0).otherwise(F.col("done")))
+    across = several.join(rest.where("open > 0"), "hub").select("hub", "key", block.alias("block"), F.explode(meets).alias("with"))
+    across = materialize(across.select(
+        "hub", "key", F.lit(False).alias("pivot"), F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block"
+    ))
+    if not across.isEmpty():
+        links = links.union(compared(across))
+    return links.select("a", "b")
 
 
 def _parity_bits(tokens: np.ndarray) -> bytes:
@@ -229,31 +265,25 @@ def _plausible(sizes: np.ndarray, bits: list[bytes], percent: int) -> np.ndarray
     return found
 
 
-def _connect(nodes: np.ndarray, sets: list[np.ndarray], block: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
-    """Links that join up the linked nodes of one group; each pair is compared once.
+def _connect(sets: list[np.ndarray], block: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the index of one set of its component, the same for all of them.
 
-    With two blocks only pairs across them are compared, as each block also
-    meets itself in a group of its own.
+    With two blocks only pairs across them are compared. Sets already connected
+    aren't compared again.
     """
-    count = len(nodes)
+    count = len(sets)
     if count < 2:
-        return [], []
+        return np.arange(count)
     order = np.argsort(block, kind="stable")
-    nodes, sets, block = nodes[order], [sets[k] for k in order], block[order]
+    sets, block = [sets[k] for k in order], block[order]
     across = int(np.searchsorted(block, block[0], side="right"))
     sizes = np.array([len(s) for s in sets])
     parts = np.array([np.bincount(_part(s), minlength=32) for s in sets])
     bits = _shared_bits(sets, sizes)
-    parent = np.arange(count)
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = int(parent[x])
-        return x
-
+    label = np.arange(count)
     for first in range(across if across < count else count):
         others = np.arange(across if across < count else first + 1, count)
+        others = others[label[others] != label[first]]
         low, high = np.minimum(sizes[first], sizes[others]), np.maximum(sizes[first], sizes[others])
         others = others[100 * low >= percent * high]
         need = -(-percent * (sizes[first] + sizes[others]) // (100 + percent))
@@ -263,13 +293,12 @@ def _connect(nodes: np.ndarray, sets: list[np.ndarray], block: np.ndarray, perce
             common = np.zeros(len(others), np.int64)
             for part in bits:
                 common += np.bitwise_count(part[first] & part[others]).sum(axis=1, dtype=np.int64)
-            for other in others[common >= need].tolist():
-                x, y = root(first), root(other)
-                if x != y:
-                    parent[max(x, y)] = min(x, y)
-    roots = np.array([root(k) for k in range(count)])
-    moved = np.flatnonzero((roots != np.arange(count)) & (nodes[roots] != nodes))
-    return nodes[moved].tolist(), nodes[roots[moved]].tolist()
+            linked = np.unique(label[others[common >= need]])
+            if len(linked):
+                label[np.isin(label, linked)] = label[first]
+    out = np.empty(count, np.int64)
+    out[order] = order[label]
+    return out
 
 
 def _part(tokens: np.ndarray) -> np.ndarray:
