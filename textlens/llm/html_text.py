@@ -22,10 +22,19 @@ INLINE = frozenset(
 )
 UNSEEN = frozenset("script style noscript template head title svg math iframe object canvas select option button input textarea".split())
 BOILERPLATE = frozenset("nav header footer aside form menu dialog".split())
+NEVER_MAIN = r"ads?|advert[a-z]*|breadcrumbs?|comments?|cookies?|consent|disqus|footer|nav[a-z]*|newsletter|related|replies|sponsor[a-z]*|subscribe"
+MAYBE_MAIN = r"menu|modal|popup|sidebar|toolbar"
+MAYBE_MAIN_ALONE = r"banner|header|masthead|notice|promo[a-z]*|share|sharing|social|widgets?"
+"""Words that name boilerplate. Elements named by the last two sorts, and forms, may also wrap the page; the last sort counts only without other words before it."""
+BESIDE = r"site|page|main|top|bottom|left|right|primary|secondary|global|bar|box|list|links?|buttons?|icons?|section|area|block|wrap|wrapper|container|inner|text|\d+"
 BOILERPLATE_NAME = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter"
-    r"|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)($|[\s_-])", re.I
-)
+    r"(?<!\S)(?!(?:\S*[_-])?(?:has|with|without|no|is|show|hide)[_-])"
+    rf"(?:(?:[^\W_]+[_-]+)*(?:{NEVER_MAIN}|{MAYBE_MAIN})|(?:(?:{BESIDE})[_-]+)*(?:{MAYBE_MAIN_ALONE}))"
+    rf"(?:[_-]+(?:{BESIDE}|{NEVER_MAIN}|{MAYBE_MAIN}|{MAYBE_MAIN_ALONE}))*(?!\S)", re.I)
+"""A whole name that ends in such a word: `site-footer`, but not `has-sidebar`, which tells how a page is laid out."""
+NEVER_MAIN_NAME = re.compile(rf"(?<![^\s_-])(?:{NEVER_MAIN})(?![^\s_-])", re.I)
+TITLE_NAME = re.compile(r"(?:\S+[_-])?header", re.I)
+MAIN = frozenset(["article", "main"])
 CLOSED_BY_BLOCK = frozenset(["p"])
 ENDS_LIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SIBLING_SHARE = 0.2
@@ -39,6 +48,15 @@ class Element:
     skipped: bool = False
     children: list[Element | str] = field(default_factory=list)
     points: float = 0.0
+    linked: bool = False
+    main: Element | None = None
+    """The outermost article or main element around this one, or itself."""
+    suspect: Element | None = None
+    """The innermost element around this one, or itself, that looks like boilerplate; the root if none does."""
+    never_main: bool = False
+    prose: int = 0
+    main_prose: int = 0
+    """Characters outside links, and those of them in articles and main elements."""
 
 
 class _Tree(HTMLParser):
@@ -47,6 +65,8 @@ class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("#root")
+        self.root.suspect = self.root
+        self.suspects: list[Element] = []
 
     def _close(self, tags: set[str] | frozenset[str], within: frozenset[str] = frozenset()) -> None:
         """End the innermost open element of these tags, unless one of `within` lies between."""
@@ -65,9 +85,18 @@ class _Tree(HTMLParser):
             self._close(ENDS_LIKE[tag], frozenset(["ul", "ol", "dl", "table"]))
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "style" and re.search(r"display\s*:\s*none", v or "", re.I)) for k, v in attrs)
-        skipped = tag in UNSEEN or tag in BOILERPLATE or hidden or bool(names and tag not in ("body", "html", "article", "main") and BOILERPLATE_NAME.search(names))
-        node = Element(tag, self.at, skipped or self.at.skipped)
-        self.at.children.append(node)
+        above = self.at
+        node = Element(tag, above, tag in UNSEEN or hidden or above.skipped, linked=above.linked or tag == "a", main=above.main, suspect=above.suspect)
+        if node.main is None and tag in MAIN:
+            node.main = node
+        named = BOILERPLATE_NAME.search(names) if names and tag not in ("body", "html", "article", "main") else None
+        # The header of an article holds its title.
+        titles = above.main is not None and (tag == "header" or (named is not None and TITLE_NAME.fullmatch(named[0])))
+        if not node.skipped and not titles and (tag in BOILERPLATE or named):
+            node.never_main = tag in BOILERPLATE - {"form"} or bool(named and NEVER_MAIN_NAME.search(named[0]))
+            node.suspect = node
+            self.suspects.append(node)
+        above.children.append(node)
         if tag not in VOID:
             self.at = node
 
@@ -81,8 +110,34 @@ class _Tree(HTMLParser):
             self._close({tag}, frozenset() if tag not in INLINE else frozenset(["article", "body", "div", "section", "td"]))
 
     def handle_data(self, data: str) -> None:
-        if not self.at.skipped:
-            self.at.children.append(data)
+        at = self.at
+        if not at.skipped:
+            at.children.append(data)
+            if not at.linked:
+                n = len(data.strip())
+                at.suspect.prose += n
+                at.suspect.main_prose += n * (at.main is not None)
+
+    def drop_boilerplate(self) -> None:
+        """Skip the elements that look like boilerplate, but not those around the page's main text.
+
+        Comments and the like may outweigh an article, so their text counts only
+        if no other is there.
+        """
+        for node in reversed(self.suspects):  # inner ones first
+            around = node.parent.suspect
+            if not node.never_main:
+                around.prose += node.prose
+                around.main_prose += node.main_prose
+        whole = self.root
+        for node in self.suspects:
+            if whole.main_prose:
+                wraps = not node.never_main and node.main_prose > (0 if node.tag == "form" else whole.main_prose / 2)
+            elif whole.prose:
+                wraps = not node.never_main and node.prose > whole.prose / 2
+            else:
+                wraps = node.main_prose > 0
+            node.skipped = not wraps
 
 
 def blocks(node: Element) -> list[tuple[Element, str, int]]:
@@ -127,6 +182,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    tree.drop_boilerplate()
     found = blocks(tree.root)
     scored: dict[int, Element] = {}
     for block, text, linked in found:
