@@ -2,7 +2,8 @@
 
 Every paragraph passes points for its length and its commas to the elements
 around it, discounted by how much of it is link text. The container with most
-points is kept, with those of its siblings that score well too.
+points is kept whole, with the article or main element around it. Of the rest of the
+page, everything is kept that is neither boilerplate nor mostly links.
 """
 
 from __future__ import annotations
@@ -35,10 +36,11 @@ BOILERPLATE_NAME = re.compile(
 NEVER_MAIN_NAME = re.compile(rf"(?<![^\s_-])(?:{NEVER_MAIN})(?![^\s_-])", re.I)
 TITLE_NAME = re.compile(r"(?:\S+[_-])?header", re.I)
 MAIN = frozenset(["article", "main"])
+HEADINGS = {f"h{k}": k for k in range(1, 7)}
 CLOSED_BY_BLOCK = frozenset(["p"])
 ENDS_LIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-SIBLING_SHARE = 0.2
-"""A sibling of the best container is kept from this part of its points on."""
+LINKED_SHARE = 0.5
+"""A block outside the main text is dropped if more of it than this is links."""
 
 
 @dataclass(eq=False)
@@ -176,7 +178,7 @@ def blocks(node: Element) -> list[tuple[Element, str, int]]:
 
 
 def main_text(html: str | None) -> str:
-    """The text blocks of the best container, one a line; empty if the page has none."""
+    """The text blocks of the page without boilerplate, one a line; empty if it has none."""
     if not html:
         return ""
     tree = _Tree()
@@ -188,7 +190,7 @@ def main_text(html: str | None) -> str:
     for block, text, linked in found:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(linked / len(text), 1))
         # A paragraph's own element is no container; other blocks hold their text themselves.
-        node, share = block.parent if block.tag in ("p", "pre", "li", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6") else block, 1.0
+        node, share = block.parent if block.tag in ("p", "pre", "li", "blockquote", *HEADINGS) else block, 1.0
         while node is not None and share > 0.1:
             node.points += points * share
             scored[id(node)] = node
@@ -196,18 +198,26 @@ def main_text(html: str | None) -> str:
     if not scored:
         return ""
     best = max(scored.values(), key=lambda n: n.points)
-    kept = {id(best)}
-    if best.parent is not None:
-        kept |= {id(n) for n in best.parent.children if isinstance(n, Element) and n.points >= SIBLING_SHARE * best.points}
+    best = best.main or best
 
     def inside(node: Element | None) -> bool:
-        while node is not None:
-            if id(node) in kept:
-                return True
+        while node is not None and node is not best:
             node = node.parent
-        return False
-
-    return "\n".join(text for block, text, _ in found if inside(block))
+        return node is best
+
+    kept: list[str] = []
+    # By level of heading: whether text is kept between here and the next heading of that level or above.
+    introduces = [False] * 7
+    for block, text, linked in reversed(found):
+        level = HEADINGS.get(block.tag)
+        keep = linked <= LINKED_SHARE * len(text) or (level is not None and introduces[level]) or inside(block)
+        if keep:
+            kept.append(text)
+        if level is not None:
+            introduces[level:] = [False] * (7 - level)
+        elif keep:
+            introduces = [True] * 7
+    return "\n".join(reversed(kept))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
