@@ -18,12 +18,23 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, St
 from textlens.llm.byte_arrays import text_pieces, window_hashes, word_bounds, word_hashes
 
 CHUNK_BYTES = 4096
+MAX_ODD = 0.5
+"""A text fails if more of it than this lies in chunks outside the limits for their length."""
 REPEAT_WORDS = 8
 MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
-BANDS = ((0, 0.0, 9.0), (256, 0.20, 0.95), (1024, 0.16, 0.85), (4096, 0.12, 0.80), (32768, 0.08, 0.78))
-"""From so many bytes on, the least and greatest part of its size that a text compresses to."""
-CHUNK_LIMITS = (0.10, 0.85)
-"""The same for full chunks; a text fails if more than half of its chunks lie outside."""
+BANDS = (
+    (0, 0.0, 99.0), (64, 0.25, 1.15), (96, 0.25, 1.0), (128, 0.25, 0.96), (192, 0.25, 0.90), (256, 0.20, 0.84), (384, 0.20, 0.78), (512, 0.20, 0.74),
+    (768, 0.20, 0.68), (1024, 0.16, 0.625), (1536, 0.16, 0.59), (2048, 0.16, 0.58), (3072, 0.16, 0.57), (4096, 0.12, 0.55), (32768, 0.08, 0.55),
+)
+"""From so many bytes on, the least and greatest part of its size that a text compresses to.
+
+The greatest lies just above that of texts labelled good. Base64 stays above it from
+96 bytes on and random words from 1,536; shorter ones compress like good text.
+"""
+OTHER_SCRIPTS = 0.25
+OTHER_BANDS = ((0, 0.0, 99.0), (256, 0.20, 0.95), (1024, 0.16, 0.85), (4096, 0.12, 0.80), (32768, 0.08, 0.78))
+"""The same for texts with more than this part of their bytes outside ASCII, as scripts of several bytes a letter compress less."""
+_OUTSIDE_ASCII = bytes(range(128, 256))
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 
@@ -54,19 +65,23 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def compression(text: bytes, coder: zstandard.ZstdCompressor) -> tuple[float, float]:
-    """Compressed part of the whole text, and the share of full chunks outside their limits."""
-    if not text:
-        return 1.0, 0.0
-    chunks = [text[a : a + CHUNK_BYTES] for a in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    ratios = [len(coder.compress(c)) / CHUNK_BYTES for c in chunks]
-    odd = sum(not CHUNK_LIMITS[0] <= r <= CHUNK_LIMITS[1] for r in ratios)
-    return len(coder.compress(text)) / len(text), odd / max(len(chunks), 1)
+def in_band(text: bytes, ratio: float) -> bool:
+    other = len(text) - len(text.translate(None, _OUTSIDE_ASCII)) > OTHER_SCRIPTS * len(text)
+    low, high = next((low, high) for least, low, high in reversed(OTHER_BANDS if other else BANDS) if len(text) >= least)
+    return low <= ratio <= high
 
 
-def in_band(n_bytes: int, ratio: float, odd_chunks: float) -> bool:
-    low, high = next((low, high) for least, low, high in reversed(BANDS) if n_bytes >= least)
-    return low <= ratio <= high and odd_chunks <= 0.5
+def compression(text: bytes, coder: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
+    """Compressed part of the whole text, the part of it in chunks outside their limits, and whether both are usual."""
+    if not text:
+        return 1.0, 0.0, True
+    ratio = len(coder.compress(text)) / len(text)
+    usual = in_band(text, ratio)
+    if len(text) <= CHUNK_BYTES:
+        return ratio, float(not usual), usual
+    chunks = [text[a : a + CHUNK_BYTES] for a in range(0, len(text), CHUNK_BYTES)]
+    odd = sum(len(c) for c in chunks if not in_band(c, len(coder.compress(c)) / len(c))) / len(text)
+    return ratio, odd, usual and odd <= MAX_ODD
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -91,12 +106,12 @@ def judge_quality(docs: DataFrame) -> DataFrame:
                     for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist())
                 ]
                 texts = [data[a:b].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-                packed = np.array([compression(t, coder) for t in texts])
+                packed = np.array([compression(t, coder) for t in texts], float)
                 failed = (n_words < MIN_WORDS) | (100 * np.array(repeats) > MAX_REPEATED_PERCENT * n_words)
-                kept = ~failed & [in_band(len(t), *r) for t, r in zip(texts, packed.tolist())]
+                kept = ~failed & (packed[:, 2] > 0)
                 parts.append(np.column_stack((
                     n_words, _sums(points[ends] - points[starts], firsts), _sums(_SYMBOLS[data], offsets),
-                    [repeated_lines(t) for t in texts], repeats, packed, failed, kept,
+                    [repeated_lines(t) for t in texts], repeats, packed[:, :2], failed, kept,
                 )))
             found = np.concatenate(parts)
             kinds = {LongType: np.int64, DoubleType: float, BooleanType: bool}
