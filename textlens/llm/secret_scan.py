@@ -5,7 +5,9 @@ found by their form. Other long strings of letters and digits take a battery of
 randomness tests for the alphabet they seem to use: how evenly its characters occur,
 runs of high and low characters, and correlation of neighbours. A string is dismissed
 as ordinary where the tests reject randomness; the rejections are controlled per
-length band, so that of the strings dismissed at most a set share was random.
+length band, so that of the strings dismissed at most a set share was random. Strings
+without a digit are mostly words and paths; they are counted apart and take one more
+test, for the letters that words consist of.
 All steps are DataFrame expressions.
 """
 
@@ -32,6 +34,8 @@ ALPHABETS = {  # the first that holds all characters is taken for the encoding
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64 for urls": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
+COMMON_LETTERS = "acdehilnorstu"
+"""Half of the letters, which make up most of English, French, German and Spanish words."""
 LENGTH_BANDS = (20, 28, 40, 64)
 WRONGLY_DISMISSED = 0.05
 """Share of random strings allowed among the dismissed ones of a length band."""
@@ -51,16 +55,22 @@ def _tail(z: Column) -> Column:
     return F.when(z >= 0, tail).otherwise(1 - tail)
 
 
+def _without_digit() -> Column:
+    return ~F.col("found").rlike("[0-9]")
+
+
 def randomness(candidates: DataFrame) -> DataFrame:
     """Rows of `candidates` whose `found` fits an alphabet, with `encoding`, `length` and `p_random`.
 
     `p_random` is the chance that a random string fails some test as clearly,
-    with Bonferroni's correction for the three tests.
+    with Bonferroni's correction for the three tests. Strings without a digit are
+    compared with random ones that happen to have none, in four tests.
     """
     encoding, alphabet = F.lit(None).cast("string"), F.lit(None).cast("string")
     for name, letters in reversed(ALPHABETS.items()):
         fits = F.translate("found", letters, "") == ""
         encoding, alphabet = F.when(fits, name).otherwise(encoding), F.when(fits, letters).otherwise(alphabet)
+    alphabet = F.when(_without_digit(), F.translate(alphabet, "0123456789", "")).otherwise(alphabet)
     rows = candidates.select("*", encoding.alias("encoding"), alphabet.alias("_alphabet")).where("encoding is not null")
     letters = F.filter(F.split("found", ""), lambda c: c != "")
     rows = rows.select("*", F.char_length("found").alias("length"), F.char_length("_alphabet").alias("_size"), letters.alias("_letters"))
@@ -83,18 +93,24 @@ def randomness(candidates: DataFrame) -> DataFrame:
     energy = F.aggregate("_codes", F.lit(0.0), lambda a, x: a + x * x)
     serial_z = product / F.greatest(energy, F.lit(1e-9)) * F.sqrt(n)
     least = F.least(_tail(uneven), 2 * _tail(F.abs(runs_z)), 2 * _tail(F.abs(serial_z)))
-    return rows.withColumn("p_random", F.least(3 * least, F.lit(1.0))).drop("_alphabet", "_size", "_letters", "_codes")
+    word_letters = F.char_length(F.regexp_replace("found", "[^A-Za-z]", ""))
+    common = F.char_length(F.regexp_replace("found", f"(?i)[^{COMMON_LETTERS}]", ""))
+    wordlike = _tail((common - 0.5 - word_letters / 2) / F.sqrt(F.greatest(word_letters, F.lit(1)) / 4))
+    p_random = F.when(_without_digit(), 4 * F.least(least, wordlike)).otherwise(3 * least)
+    return rows.withColumn("p_random", F.least(p_random, F.lit(1.0))).drop("_alphabet", "_size", "_letters", "_codes")
 
 
 def undismissed(tested: DataFrame) -> DataFrame:
     """Rows whose randomness isn't rejected, by the Benjamini-Hochberg rule within each length band.
 
+    Strings without a digit have bands of their own, as most of them are ordinary.
     P-values are counted in steps of a tenth of a power of ten, 300 at most, so
     the counts stay small however many strings there are.
     """
     band = F.lit(0)
     for k, least in enumerate(LENGTH_BANDS):
         band = F.when(F.col("length") >= least, k).otherwise(band)
+    band = F.when(_without_digit(), band + len(LENGTH_BANDS)).otherwise(band)
     step = F.least(F.floor(-10 * F.log10(F.greatest("p_random", F.lit(1e-30)))), F.lit(299)).cast("int")
     rows = tested.withColumns({"_band": band, "_step": step})
     counts = rows.groupBy("_band", "_step").agg(F.count("*").alias("n"))
@@ -115,8 +131,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     assign = F.filter(match_spans(text, ASSIGN), lambda s: F.char_length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 6)
-    mixed = F.filter(match_spans(text, CANDIDATE), lambda s: s["found"].rlike("[0-9]") & s["found"].rlike("[A-Za-z]"))
-    rows = docs.select("doc_id", assign.alias("a"), match_spans(text, ACCESS).alias("b"), match_spans(text, HEX).alias("c"), mixed.alias("candidates"))
+    lettered = F.filter(match_spans(text, CANDIDATE), lambda s: s["found"].rlike("[A-Za-z]"))
+    rows = docs.select("doc_id", assign.alias("a"), match_spans(text, ACCESS).alias("b"), match_spans(text, HEX).alias("c"), lettered.alias("candidates"))
     named = F.concat(_named(F.col("a"), "assign"), _named(F.col("b"), "access"), _named(F.col("c"), "hex"))
     rows = materialize(rows.select(F.monotonically_increasing_id().alias("_row"), "doc_id", sorted_spans(named).alias("form_spans"), "candidates"))
     free = F.filter("candidates", lambda c: ~F.exists("form_spans", lambda s: (s["first"] < c["last"]) & (s["last"] > c["first"])))
