@@ -14,6 +14,7 @@ from textlens.llm.html_text import extract_main_text
 from textlens.llm.ngram_join import similarity_groups
 from textlens.llm.secret_scan import KINDS as SECRET_KINDS
 from textlens.llm.secret_scan import scan_secrets, sorted_spans
+from textlens.llm.simhash import fingerprint_groups, fingerprint_text
 from textlens.llm.suffix_dedup import remove_repeats
 from textlens.llm.url_filter import judge_addresses
 from textlens.sources.tables import read_table
@@ -122,3 +123,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
     )
+
+
+def fingerprint_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of each document, and its group under links of three differing bits at most."""
+    groups = fingerprint_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", fingerprint_text(F.col("fingerprint")))
