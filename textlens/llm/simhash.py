@@ -81,9 +81,10 @@ def fingerprints(docs: DataFrame, *, width: int = 3) -> DataFrame:
 def block_masks(count: int, distance: int) -> list[int]:
     """One mask for each choice of blocks that must agree, for `count` fingerprints.
 
-    As few blocks as give a choice of them more values than there are fingerprints.
+    As few blocks as give a choice of them more values than there are fingerprints,
+    and two that must agree at least.
     """
-    blocks = distance + 1
+    blocks = distance + 2
     while blocks < 16 and (blocks - distance) * BITS // blocks < math.log2(max(count, 2)):
         blocks += 1
     edges = [BITS * k // blocks for k in range(blocks + 1)]
