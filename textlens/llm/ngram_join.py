@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.llm.byte_arrays import lower_ascii, mix, text_pieces, window_hashes, word_bounds, word_hashes
@@ -139,9 +139,9 @@ def similarity_groups(docs: DataFrame, *, width: int = 5, percent: int = 75) ->
         .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"))
     )
     entries = described.where("doc_id is not null").select("key", F.explode_outer("prefix").alias("token")).where("token is not null")
-    shared = entries.groupBy("token").agg(F.min("key").alias("hub"), F.max("key").alias("other")).where("hub <> other")
-    shared = materialize(shared.select("token", "hub"))
-    members = materialize(entries.join(bounded_broadcast(shared), "token").select("hub", "key").distinct())
+    alike = Window.partitionBy("token")
+    held = entries.select("key", F.min("key").over(alike).alias("hub"), F.max("key").over(alike).alias("other"))
+    members = materialize(held.where("hub <> other").select("hub", "key").distinct())
     for _ in range(2):  # a hub that has a hub itself hands its group on, so that groups of one kind meet once
         onward = members.groupBy(F.col("key").alias("hub")).agg(F.min("hub").alias("next"))
         members = materialize(members.join(onward, "hub").select(F.col("next").alias("hub"), "key").distinct())
