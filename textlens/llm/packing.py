@@ -25,7 +25,9 @@ from textlens.session import materialize
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
-CACHED_WORDS, WORDS_AT_ONCE = 3_000_000, 500
+CACHED_WORDS, WORDS_AT_ONCE = 1_000_000, 500
+TOKENS_AT_ONCE = 1 << 18
+"""A task hands its pieces on whenever it holds about this many tokens."""
 RANKED_TOGETHER = 50_000
 """About so many pieces are ranked in one group, however many share a length."""
 
@@ -65,7 +67,7 @@ class WordTokenizer:
         self.ids = np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        for _, data, offsets in text_pieces(texts, 4 << 20):
+        for _, data, offsets in text_pieces(texts):
             cuts = None
             if b"<|" not in data.tobytes():  # no special token, which is taken as it is spelled
                 data = lower_ascii(data)
@@ -113,20 +115,31 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, size: int = SEQUENCE_T
     the ids as little-endian 32-bit numbers.
     """
 
+    def batch_of(rows: list[tuple], ids: list[np.ndarray]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) if rows else [[]] * 5
+        arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
+        if with_ids:
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            flat = np.concatenate([*ids, np.zeros(0, np.uint32)]).view(np.int32)
+            arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
+        return pa.RecordBatch.from_arrays(arrays, names[: len(arrays)])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer.shared(tokenizer_path)
         for batch in batches:
-            rows = []
+            rows, parts, held = [], [], 0
             for doc_id, tokens in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(batch.column("text"))):
                 tokens = np.append(tokens, np.uint32(END_TOKEN))
                 for piece, start in enumerate(range(0, len(tokens), size)):
                     ids = tokens[start : start + size]
-                    rows.append((doc_id, piece, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes()), ids))
-            columns = list(zip(*rows)) if rows else [[]] * 6
-            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
-            if with_ids:
-                arrays.append(pa.array([i.astype(np.int32) for i in columns[5]], pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays(arrays, names[: len(arrays)])
+                    rows.append((doc_id, piece, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
+                    if with_ids:
+                        parts.append(ids)
+                held += len(tokens)
+                if held >= TOKENS_AT_ONCE:
+                    yield batch_of(rows, parts)
+                    rows, parts, held = [], [], 0
+            yield batch_of(rows, parts)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
