@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-ADDRESS = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
+ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -42,13 +43,29 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def _mail_spans(text: str) -> Iterator[Span]:
+    """E-mail addresses, each found from its at sign outwards, in time proportional to the text."""
+    done = 0
+    for domain in MAIL_DOMAIN.finditer(text):
+        first = domain.start()
+        while first > done and text[first - 1] in MAILBOX:
+            first -= 1
+        if first < domain.start():
+            yield "email", first, domain.end()
+            done = domain.end()
+
+
+def _is_address(match: str) -> bool:
+    parts = [part.lstrip("0") or "0" for part in match.split(".")]
+    return all(len(part) < 4 and int(part) <= 255 for part in parts)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """`(kind, start, end)` in code points, by kind, then start; matches that fail a check are dropped."""
     out: list[Span] = []
     if "@" in text:
-        out += [("email", *m.span()) for m in EMAIL.finditer(text)]
-    found = [m for m in ADDRESS.finditer(text) if all(int(p) <= 255 for p in m[0].split(".") if len(p.lstrip("0")) < 4)]
-    out += [("ip", *m.span()) for m in found if all(len(p.lstrip("0")) < 4 for p in m[0].split("."))]
+        out += _mail_spans(text)
+    out += [("ip", *m.span()) for m in ADDRESS.finditer(text) if _is_address(m[0])]
     for m in CARD.finditer(text):
         digits = re.sub(r"[\x20-]", "", m[0])
         if 13 <= len(digits) <= 19 and passes_luhn(digits):
