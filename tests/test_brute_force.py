@@ -34,7 +34,8 @@ def _protected_dot(line: str, i: int) -> bool:
         words.add(line[i - 1].lower())
     for word in words:
         start = i - len(word)
-        if start >= 0 and line[start:i].lower() == word and (start == 0 or not _is_word_char(line[start - 1])):
+        joined = start > 1 and line[start - 1] in "'\u2019" and _is_word_char(line[start - 2])
+        if start >= 0 and line[start:i].lower() == word and not joined and (start == 0 or not _is_word_char(line[start - 1])):
             return True
     return False
 

@@ -74,8 +74,6 @@ def relabel(annotations: Column, results: Column) -> Column:
 # Words whose closing '.' does not end a sentence (matched ignoring case), besides any
 # single letter.
 ABBREVIATIONS = ("mr", "mrs", "ms", "dr", "st", "vs", "etc", "e.g", "i.e", "no")
-_KEEP = "\ue000"  # stands for a protected dot while splitting
-_BREAK = "\ue001"  # marks a sentence end while splitting
 
 
 def split_sentences(text: Column) -> Column:
@@ -83,17 +81,13 @@ def split_sentences(text: Column) -> Column:
 
     A sentence ends after a run of ``.``, ``!`` or ``?`` followed by white
     space or the end of the text, and at each line break (LF or CR LF). A
-    single ``.`` closing an abbreviation or a single letter does not end one.
+    single ``.`` closing an abbreviation or a single letter does not end one;
+    an apostrophe joins letters to one word, so ``don't.`` ends a sentence.
     """
     words = "|".join(w.replace(".", r"\.") for w in ABBREVIATIONS)
-    protect = (
-        r"(?i)(?<![\p{L}\p{Nd}])(" + words + r"|\p{L})\.(?=\p{IsWhite_Space}|\z)"
-    )
-    s = F.regexp_replace(text, protect, "$1" + _KEEP)
-    s = F.regexp_replace(s, r"([.!?]+)(?=\p{IsWhite_Space}|\z)", "$1" + _BREAK)
-    s = F.regexp_replace(s, r"\r?\n", _BREAK)
-    s = F.translate(s, _KEEP, ".")
-    parts = F.split(s, _BREAK)
+    begins_word = r"(?<![\p{L}\p{Nd}])(?<![\p{L}\p{Nd}]['\u2019])"
+    ends = r"(?<=[.!?])(?<!" + begins_word + r"(?i:" + words + r"|\p{L})\.)(?=\p{IsWhite_Space}|\z)"
+    parts = F.split(text, r"\r?\n|" + ends)
     trimmed = F.transform(
         parts, lambda p: F.regexp_replace(p, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
     )

@@ -67,6 +67,23 @@ def letter_tokens(text: Column | str, spaced: bool = False) -> Column:
     return F.filter(F.split(F.lower(clean_text(text, spaced)), " "), lambda t: t != F.lit(""))
 
 
+# Stands between the clauses of a token list; never part of a token.
+CLAUSE_MARK = "\u0002"
+
+
+def letter_tokens_by_clause(text: Column | str) -> Column:
+    """Like :func:`letter_tokens`, with :data:`CLAUSE_MARK` as a token of its own at each clause end.
+
+    Clauses end at ``. , ; : ! ?`` and at line breaks, which therefore keep words
+    apart: ``Good,bad`` gives ``good``, the mark and ``bad``.
+    """
+    ends = ".,;:!?\r\n"
+    marked = F.translate(_col(text), ends + CLAUSE_MARK, CLAUSE_MARK * len(ends))
+    letters = F.regexp_replace(marked, f"[^A-Za-z {CLAUSE_MARK}]", "")
+    spaced = F.replace(F.lower(letters), F.lit(CLAUSE_MARK), F.lit(f" {CLAUSE_MARK} "))
+    return F.filter(F.split(spaced, " "), lambda t: t != F.lit(""))
+
+
 def normalize_tokens(text: Column | str) -> Column:
     """Split on blanks, strip non-letters from each piece, drop empty pieces."""
     pieces = F.split(_col(text), r"[ \t\r\n]+")
@@ -158,6 +175,14 @@ def mark_negation(tokens: Column | str, negators: Iterable[str] = NEGATORS) -> C
     return F.flatten(_mark_clauses(F.array(arr), negators))
 
 
+def mark_negation_by_clause(tokens: Column | str, negators: Iterable[str] = NEGATORS) -> Column:
+    """Negation marks over tokens with clause marks, which start the count anew and are dropped."""
+    between = "\u0001"
+    clauses = F.split(F.array_join(_col(tokens), between), CLAUSE_MARK)
+    lists = F.transform(clauses, lambda c: F.filter(F.split(c, between), lambda t: t != F.lit("")))
+    return F.flatten(_mark_clauses(lists, negators))
+
+
 def clause_tokens(text: Column | str) -> Column:
     """Tokens of letters and apostrophes, grouped by clause (``array<array<string>>``)."""
     clauses = F.split(F.lower(_col(text)), CLAUSE_BREAK)

@@ -30,7 +30,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.functions.text import extend_ngrams, letter_tokens, mark_negation
+from textlens.functions.text import (
+    extend_ngrams,
+    letter_tokens,
+    letter_tokens_by_clause,
+    mark_negation,
+    mark_negation_by_clause,
+)
 from textlens.operators.arrays import explode_array
 from textlens.operators.lexicon import Lemmatizer
 from textlens.operators.ordinals import top_k as first_k
@@ -77,9 +83,11 @@ class FeatureSpec:
     max_n: int = 3
     lemmatizer: Lemmatizer | None = None
     spaced: bool = False  # commas and full stops keep words apart
+    clauses: bool = False  # all clause ends keep words apart, and negation stops there
 
     def tokens(self, df: DataFrame, text_col: str, key_cols: Sequence[str]) -> DataFrame:
-        out = df.withColumn("_tokens", letter_tokens(F.col(text_col), self.spaced))
+        text = F.col(text_col)
+        out = df.withColumn("_tokens", letter_tokens_by_clause(text) if self.clauses else letter_tokens(text, self.spaced))
         if self.lemmatizer is not None:
             out = self.lemmatizer.apply_frame(out, "_tokens", "_tokens", key_cols)
         return out
@@ -91,7 +99,8 @@ class FeatureSpec:
         # times, and a column is computed once where an inlined expression
         # would be recomputed for every read. Longer grams extend the column
         # of the next shorter ones.
-        out = tok.withColumn("_marked", mark_negation(F.col("_tokens")))
+        mark = mark_negation_by_clause if self.clauses else mark_negation
+        out = tok.withColumn("_marked", mark(F.col("_tokens")))
         grams = ["_marked"]
         for n in range(2, self.max_n + 1):
             name = f"_grams{n}"
@@ -225,9 +234,10 @@ class SentimentModel:
         top_k: int | None = None,
         lemmatizer: Lemmatizer | None = None,
         spaced: bool = False,
+        clauses: bool = False,
     ) -> SentimentModel:
         """Train from raw ``POS``/``NEG`` labels; counts are written under ``work_path``."""
-        spec = FeatureSpec(max_n=max_n, lemmatizer=lemmatizer, spaced=spaced)
+        spec = FeatureSpec(max_n=max_n, lemmatizer=lemmatizer, spaced=spaced, clauses=clauses)
         docs = training_documents(texts, text_col, label_col, key_cols)
         keys = list(key_cols) if key_cols else []
         counts = feature_counts(docs, spec, text_col, "_polarity", keys)
@@ -254,7 +264,8 @@ class SentimentModel:
     # ---- persistence ----------------------------------------------------
     def params(self) -> dict:
         return {"max_n": self.spec.max_n, "min_count": self.min_count, "top_k": self.top_k,
-                "lemmas": self.spec.lemmatizer is not None, "spaced": self.spec.spaced, "format": 1}
+                "lemmas": self.spec.lemmatizer is not None, "spaced": self.spec.spaced,
+                "clauses": self.spec.clauses, "format": 1}
 
     def save(self, path: str) -> None:
         """Write weights, counts, lemma table and parameters under ``path``, replacing it."""
@@ -277,7 +288,8 @@ class SentimentModel:
         lemmatizer = None
         if params.get("lemmas"):
             lemmatizer = Lemmatizer.from_table(spark.read.parquet(f"{path}/lemmas"))
-        spec = FeatureSpec(max_n=params["max_n"], lemmatizer=lemmatizer, spaced=params.get("spaced", False))
+        options = {name: params.get(name, False) for name in ("spaced", "clauses")}
+        spec = FeatureSpec(max_n=params["max_n"], lemmatizer=lemmatizer, **options)
         weights = spark.read.parquet(f"{path}/weights")
         try:
             counts = spark.read.parquet(f"{path}/counts")

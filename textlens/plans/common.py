@@ -77,6 +77,7 @@ def sentiment_model(
     max_n: int = 3,
     min_count: int = 2,
     top_k: int | None = None,
+    clauses: bool = False,
 ) -> SentimentModel:
     """The model trained on ``training_texts``, saved once per session and state of the files.
 
@@ -93,15 +94,16 @@ def sentiment_model(
                 max_n=max_n,
                 min_count=min_count,
                 lemmatizer=lemmatizer(spark, data_dir),
+                clauses=clauses,
             )
         else:
             # Feature selection needs only the full model's saved count table.
-            base = sentiment_model(spark, data_dir, max_n=max_n, min_count=min_count)
+            base = sentiment_model(spark, data_dir, max_n=max_n, min_count=min_count, clauses=clauses)
             model = SentimentModel.from_counts(base.counts, base.spec, min_count=min_count, top_k=top_k)
         model.save(path)
         return path
 
-    kind = ("model", max_n, min_count, top_k)
+    kind = ("model", max_n, min_count, top_k, clauses)
     return SentimentModel.load(spark, made_once(spark, data_dir, kind, ("training_texts", "lemma_dict"), make))
 
 

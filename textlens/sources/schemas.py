@@ -53,6 +53,7 @@ REVIEW_FACTS = _schema(
 REGRESSION_FITS = _schema(
     "fit_id BIGINT, model_name STRING, record_id BIGINT, label DOUBLE, fitted DOUBLE"
 )
+SUBMISSION_LABELS = _schema("submission_id BIGINT, label STRING, reader STRING, labelled_at TIMESTAMP_NTZ")
 LEMMA_DICT = _schema("form STRING, lemma STRING, tag STRING, rank INT")
 WORD_LISTS = _schema("list_name STRING, lang STRING, word STRING")
 POLARITY_WORDS = _schema("term STRING, polarity STRING, weight DOUBLE")
@@ -67,6 +68,7 @@ SCHEMAS: dict[str, StructType] = {
     "prediction_log": PREDICTION_LOG,
     "review_facts": REVIEW_FACTS,
     "regression_fits": REGRESSION_FITS,
+    "submission_labels": SUBMISSION_LABELS,
     "lemma_dict": LEMMA_DICT,
     "word_lists": WORD_LISTS,
     "polarity_words": POLARITY_WORDS,
