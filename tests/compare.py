@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "submissions", "training_texts", "prediction_log", "review_facts", "regression_fits",
-    "lemma_dict", "word_lists", "polarity_words", "documents", "labels",
+    "lemma_dict", "word_lists", "polarity_words", "documents", "labels", "submission_labels",
 ]
 
 
