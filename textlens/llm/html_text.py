@@ -9,6 +9,7 @@ page, everything is kept that is neither boilerplate nor mostly links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -18,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset(
-    "a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split()
+BLOCKS = frozenset(
+    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+    "hgroup hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
+"""Elements whose text stands apart; all others, unknown ones included, run on within a line."""
 UNSEEN = frozenset("script style noscript template head title svg math iframe object canvas select option button input textarea".split())
 BOILERPLATE = frozenset("nav header footer aside form menu dialog".split())
 NEVER_MAIN = r"ads?|advert[a-z]*|breadcrumbs?|comments?|cookies?|consent|disqus|footer|nav[a-z]*|newsletter|related|replies|sponsor[a-z]*|subscribe"
@@ -34,6 +37,8 @@ BOILERPLATE_NAME = re.compile(
     rf"(?:[_-]+(?:{BESIDE}|{NEVER_MAIN}|{MAYBE_MAIN}|{MAYBE_MAIN_ALONE}))*(?!\S)", re.I)
 """A whole name that ends in such a word: `site-footer`, but not `has-sidebar`, which tells how a page is laid out."""
 NEVER_MAIN_NAME = re.compile(rf"(?<![^\s_-])(?:{NEVER_MAIN})(?![^\s_-])", re.I)
+LINK_LIST_NAME = re.compile(r"(?<![^\s_-])(?:nav[a-z]*|related|breadcrumbs?)(?![^\s_-])", re.I)
+"""Names of link lists, which in an article may also name what a part is about."""
 TITLE_NAME = re.compile(r"(?:\S+[_-])?header", re.I)
 MAIN = frozenset(["article", "main"])
 HEADINGS = {f"h{k}": k for k in range(1, 7)}
@@ -56,6 +61,8 @@ class Element:
     suspect: Element | None = None
     """The innermost element around this one, or itself, that looks like boilerplate; the root if none does."""
     never_main: bool = False
+    may_be_prose: bool = False
+    links: int = 0
     prose: int = 0
     main_prose: int = 0
     """Characters outside links, and those of them in articles and main elements."""
@@ -69,21 +76,29 @@ class _Tree(HTMLParser):
         self.root = self.at = Element("#root")
         self.root.suspect = self.root
         self.suspects: list[Element] = []
+        self.open: Counter[str] = Counter()
+
+    def _leave(self, node: Element) -> None:
+        """End `node` and all open elements in it."""
+        while self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def _close(self, tags: set[str] | frozenset[str], within: frozenset[str] = frozenset()) -> None:
         """End the innermost open element of these tags, unless one of `within` lies between."""
+        if not any(self.open[tag] for tag in tags):
+            return
         node = self.at
-        while node.parent is not None and node.tag not in tags:
+        while node.tag not in tags:
             if node.tag in within:
                 return
             node = node.parent
-        if node.parent is not None:
-            self.at = node.parent
+        self._leave(node)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE | UNSEEN and tag not in VOID:
+        if tag in BLOCKS and not self.at.skipped:
             self._close(CLOSED_BY_BLOCK, frozenset(["table", "td", "th", "button", "object"]))
-        if tag in ENDS_LIKE:
+        if tag in ENDS_LIKE and not self.at.skipped:
             self._close(ENDS_LIKE[tag], frozenset(["ul", "ol", "dl", "table"]))
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "style" and re.search(r"display\s*:\s*none", v or "", re.I)) for k, v in attrs)
@@ -96,27 +111,31 @@ class _Tree(HTMLParser):
         titles = above.main is not None and (tag == "header" or (named is not None and TITLE_NAME.fullmatch(named[0])))
         if not node.skipped and not titles and (tag in BOILERPLATE or named):
             node.never_main = tag in BOILERPLATE - {"form"} or bool(named and NEVER_MAIN_NAME.search(named[0]))
+            node.may_be_prose = above.main is not None and tag not in BOILERPLATE and bool(LINK_LIST_NAME.search(named[0]))
             node.suspect = node
             self.suspects.append(node)
         above.children.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in VOID and self.at.tag == tag and tag in ("svg", "math"):
-            self.at = self.at.parent or self.root
+            self._leave(self.at)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
-            self._close({tag}, frozenset() if tag not in INLINE else frozenset(["article", "body", "div", "section", "td"]))
+            self._close({tag}, frozenset() if tag in BLOCKS else frozenset(["article", "body", "div", "section", "td"]))
 
     def handle_data(self, data: str) -> None:
         at = self.at
         if not at.skipped:
             at.children.append(data)
-            if not at.linked:
-                n = len(data.strip())
+            n = len(data.strip())
+            if at.linked:
+                at.suspect.links += n
+            else:
                 at.suspect.prose += n
                 at.suspect.main_prose += n * (at.main is not None)
 
@@ -139,7 +158,7 @@ class _Tree(HTMLParser):
                 wraps = not node.never_main and node.prose > whole.prose / 2
             else:
                 wraps = node.main_prose > 0
-            node.skipped = not wraps
+            node.skipped = not wraps and not (node.may_be_prose and node.prose > node.links)
 
 
 def blocks(node: Element) -> list[tuple[Element, str, int]]:
@@ -170,7 +189,7 @@ def blocks(node: Element) -> list[tuple[Element, str, int]]:
         elif child.tag in ("br", "hr"):
             end(block)
         elif not child.skipped and child.tag not in VOID:
-            own = child if child.tag not in INLINE else block
+            own = child if child.tag in BLOCKS else block
             if own is child:
                 end(block)
             stack.append((child, own, iter(child.children), linked or child.tag == "a"))
@@ -200,17 +219,18 @@ def main_text(html: str | None) -> str:
     best = max(scored.values(), key=lambda n: n.points)
     best = best.main or best
 
-    def inside(node: Element | None) -> bool:
-        while node is not None and node is not best:
-            node = node.parent
-        return node is best
+    inside, todo = {id(best)}, [best]
+    while todo:
+        parts = [child for child in todo.pop().children if isinstance(child, Element)]
+        inside.update(map(id, parts))
+        todo += parts
 
     kept: list[str] = []
     # By level of heading: whether text is kept between here and the next heading of that level or above.
     introduces = [False] * 7
     for block, text, linked in reversed(found):
         level = HEADINGS.get(block.tag)
-        keep = linked <= LINKED_SHARE * len(text) or (level is not None and introduces[level]) or inside(block)
+        keep = linked <= LINKED_SHARE * len(text) or (level is not None and introduces[level]) or id(block) in inside
         if keep:
             kept.append(text)
         if level is not None:
