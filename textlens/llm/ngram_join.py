@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,9 @@ SKETCH_BITS = 18
 """The rarity sketch has 2**18 counters however large the corpus is."""
 BLOCK_SHINGLES = 4_000_000
 """A hub's group is compared in blocks of about this many n-grams (32 MB)."""
+TOKEN_MASK = (1 << 48) - 1
+"""Shared n-grams are looked for by 48 bits of their hash, which saves a sixth of the largest shuffle.
+Two n-grams that agree by chance only add a candidate, which the comparison of whole sets rules out."""
 PIVOTS = 8
 """So many members of a group of several blocks visit every block."""
 
@@ -115,7 +119,7 @@ def similarity_groups(docs: DataFrame, *, width: int = 5, percent: int = 75) ->
         for batch in batches:
             rows = [_ordered(s, classes.value) for s in shingle_sets(batch.column("text"), width)]
             keys = [_set_keys(r) if len(r) else (None, None) for r in rows]
-            prefixes = [r[: _prefix_length(len(r), percent)] if len(r) else r for r in rows]
+            prefixes = [r[: _prefix_length(len(r), percent)] & TOKEN_MASK if len(r) else r for r in rows]
             ends = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -164,14 +168,14 @@ def _links(docs: DataFrame, members: DataFrame, nodes: DataFrame, bits: DataFram
                 [
                     batch.column("doc_id").cast(pa.int64()),
                     pa.array([_set_keys(r)[0] if len(r) else None for r in rows], pa.int64()),
-                    pa.array([r.tobytes() for r in rows], pa.binary()),
+                    pa.array([_packed(r) for r in rows], pa.binary()),
                 ],
                 ["node", "key", "tokens"],
             )
 
     def compare(group: pa.Table) -> pa.Table:
         node, pivot = group["node"].to_numpy(), group["pivot"].to_numpy(zero_copy_only=False)
-        tokens = [np.frombuffer(t.as_buffer(), np.int64) for t in group["tokens"].combine_chunks()]
+        tokens = [_unpacked(t.as_buffer()) for t in group["tokens"].combine_chunks()]
         label = _connect(tokens, group["block"].to_numpy(), percent)
         moved = node[label] != node
         # Per component, a pivot's key; members of components without one have none.
@@ -232,6 +236,17 @@ def _links(docs: DataFrame, members: DataFrame, nodes: DataFrame, bits: DataFram
     return links.select("a", "b")
 
 
+def _packed(tokens: np.ndarray) -> bytes:
+    """A sorted set in about three quarters of its bytes: steps from token to token, by byte place."""
+    steps = np.diff(tokens, prepend=0)
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(places.T).view(np.int64).ravel())
+
+
 def _parity_bits(tokens: np.ndarray) -> bytes:
     """For each of about as many places as tokens, whether an odd number of tokens falls there."""
     places = 1 << max(6, int(len(tokens)).bit_length())
