@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,3 +60,28 @@ def normal_quantile(p: Column) -> Column:
     outer = F.when(r <= 5.0, mid).otherwise(tail)
     outer = F.when(q < 0, -outer).otherwise(outer)
     return F.when(F.abs(q) <= 0.425, central).otherwise(outer)
+
+
+def toss_chance(a: int, b: int) -> float:
+    """The chance that `a + b` tosses of a fair coin split at least as unevenly as `a` to `b`, in either direction."""
+    n, k = a + b, min(a, b)
+    if a == b:
+        return 1.0
+    term = total = math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) - n * math.log(2))
+    while k and term > total * 1e-17:  # the terms fall from here on
+        term *= k / (n - k + 1)
+        total += term
+        k -= 1
+    return min(1.0, 2 * total)
+
+
+def even_split_chance(a: Column, b: Column) -> Column:
+    """`toss_chance` of two counts, for tables of few rows."""
+
+    @F.pandas_udf("double")
+    def chance(a, b):
+        import pandas as pd
+
+        return pd.Series([toss_chance(int(x), int(y)) for x, y in zip(a, b)], dtype="float64")
+
+    return chance(a, b)

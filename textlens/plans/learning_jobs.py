@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import dataclasses
+
+import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegressionModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,3 +115,49 @@ def calibrate_scores(spark: SparkSession, data_dir: str, output_path: str | None
     known = IsotonicRegressionModel.load(path).transform(scored.where("score is not null"))
     unknown = scored.where("score is null").withColumn("probability", F.lit(None).cast("double"))
     return known.select("submission_id", "score", "probability").unionByName(unknown)
+
+
+def predict_recommendation(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, *, ratio: float = 0.8, seed: int = 40
+) -> DataFrame:
+    """Whether reviewers recommend the product: predictions for held-out reviews and for those that don't say.
+
+    Writes under `output_path`: `encoder` and `classifier`, which together judge new
+    reviews, `importance` (what a usual change of each feature does to the log odds) and
+    `report` (precision, recall and F1 on the held-out reviews). Reviews with a missing
+    number are left out; without any review to learn from, predictions are null.
+    """
+    root = output_path or work_dir(spark, "recommendation")
+    reviews = table(spark, data_dir, "review_facts")
+    encoder = ColumnEncoder.fit(reviews, REVIEW_CATEGORIES, REVIEW_NUMBERS)
+    part = F.when(F.col("recommend").isNull(), "new").otherwise(split_part(F.col("record_id"), ratio, seed))
+    reviews = reviews.withColumn("part", part)
+    for column in REVIEW_NUMBERS:
+        reviews = reviews.where(valid_double(F.col(column).cast("double")))
+    train, test = (reviews.where(F.col("part") == name) for name in ("train", "test"))
+    values, tested = (ColumnEncoder.fit(rows, [], [], "recommend").label_values for rows in (train, test))
+    asked = reviews.where("part <> 'train'")
+    if not values:
+        return asked.select("record_id", "part", "recommend", F.lit(None).cast("string").alias("prediction"), F.lit(None).cast("double").alias("probability"))
+    dataclasses.replace(encoder, label="recommend", label_values=values).save(spark, f"{root}/encoder")
+    encoder = ColumnEncoder.load(spark, f"{root}/encoder")
+    features = array_to_vector(encoder.features()).alias("features")
+
+    vectors = materialize(train.select(features, encoder.label_index().alias("label")))
+    LogisticRegression(family="multinomial", regParam=0.01).fit(vectors).write().overwrite().save(f"{root}/classifier")
+    model = LogisticRegressionModel.load(f"{root}/classifier")
+    spread = vectors.select(Summarizer.std(F.col("features"))).first()[0].toArray()
+    effects = np.ptp(model.coefficientMatrix.toArray(), axis=0) * spread
+    importance = [(name, float(effect)) for name, effect in zip(encoder.names, effects)]
+    spark.createDataFrame(importance, "feature string, importance double").coalesce(1).write.mode("overwrite").parquet(f"{root}/importance")
+
+    judged = model.transform(asked.select("record_id", "part", "recommend", features))
+    # Sums of the fit may differ in their last digits from run to run.
+    chances = F.transform(vector_to_array("probability"), lambda p: F.round(p, 6))
+    judged = judged.select("record_id", "part", "recommend", chances.alias("chances")).withColumn("probability", F.array_max("chances"))
+    likeliest = F.get(F.array(*map(F.lit, values)), (F.array_position("chances", F.col("probability")) - 1).cast("int"))
+    judged = materialize(judged.select("record_id", "part", "recommend", likeliest.alias("prediction"), "probability"))
+    if tested:
+        report = classification_report(judged.where("part = 'test'"), "recommend", "prediction", tested)
+        report.write.mode("overwrite").parquet(f"{root}/report")
+    return judged
