@@ -85,3 +85,11 @@ def even_split_chance(a: Column, b: Column) -> Column:
         return pd.Series([toss_chance(int(x), int(y)) for x, y in zip(a, b)], dtype="float64")
 
     return chance(a, b)
+
+
+def growth_strength(n: Column, size: Column, m: Column, size_before: Column) -> Column:
+    """Log-likelihood ratio of `n` hits among `size` texts against `m` among `size_before`; 0 if equally common."""
+    hits, misses, whole = n + m, size + size_before - n - m, size + size_before
+    cells = [(n, size * hits), (m, size_before * hits), (size - n, size * misses), (size_before - m, size_before * misses)]
+    parts = [F.when(seen > 0, seen * F.ln(seen / (expected / whole))).otherwise(0.0) for seen, expected in cells]
+    return 2 * (parts[0] + parts[1] + parts[2] + parts[3])

@@ -14,6 +14,7 @@ from textlens.functions.porter import porter_stem
 from textlens.operators.arrays import explode_array, posexplode_array
 from textlens.operators.features import Vocabulary, document_frequency as doc_freq, term_counts
 from textlens.operators.lexicon import StopWords, stem_tokens
+from textlens.operators.spelling import correct_texts, find_typos, word_documents
 from textlens.plans.common import distinct_submissions, lemmatizer, normalized_lang, stop_words, table
 from textlens.session import materialize, work_dir
 
@@ -168,6 +169,23 @@ def stem(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocab.select("token", stemmer(F.col("token")).alias("stem"), "n_docs")
 
 
+def correct_misspellings(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Each submission with its misspelled words corrected, so that a model knows them again.
+
+    A rare word that is in no dictionary or word list gives way to a word one edit away
+    that 50 times as many texts hold. Writes the misspelled words with their corrections
+    under ``output_path``.
+    """
+    path = output_path or work_dir(spark, "typos")
+    texts = _texts(spark, data_dir)
+    lemmas, lists = table(spark, data_dir, "lemma_dict"), table(spark, data_dir, "word_lists")
+    known = lemmas.select(F.explode(F.array("form", "lemma")).alias("word")).union(lists.select(F.trim("word")))
+    known = known.select(F.lower("word").alias("word")).distinct()
+    find_typos(materialize(word_documents(texts)), known).write.mode("overwrite").parquet(path)
+    corrected = correct_texts(texts, spark.read.parquet(path), "submission_id")
+    return corrected.select("submission_id", "corrected", "n_corrected")
+
+
 def preprocess_texts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the token table: clean text, tokens, content, bigrams and lemmas."""
     lem = lemmatizer(spark, data_dir)
