@@ -2,9 +2,11 @@
 
 E-mail addresses, IPv4 addresses, payment cards and phone numbers that follow
 their written form exactly are found by patterns. The spans so found also label a
-sample on which a bidirectional LSTM with CRF transitions is trained, in numpy;
-it tags every stretch of text with a digit or an at sign, so that it can add
-spans that the patterns miss. Long stretches are tagged in overlapping windows,
+sample on which a bidirectional LSTM with CRF transitions is trained, in numpy. Copies
+of the sample write them in looser ways, such as `10[.]0[.]0[.]1` or a phone number
+without its plus sign, or put a date or an order number in their place. The tagger
+reads every stretch of text with a digit or an at sign and adds the spans that the
+patterns miss, if their digits can be what it takes them for. Long stretches are tagged in overlapping windows,
 whose scores are joined before one best path is chosen for the whole stretch.
 """
 
@@ -30,8 +32,10 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 SAMPLE_ROWS = 4_000
 """Texts with a digit or an at sign that the tagger is trained on, at most."""
 HIDDEN, WINDOW, OVERLAP, MARGIN = 12, 96, 32, 12
-MIN_SCORE = 0.9
-"""Mean probability of the tags of an added span, at least."""
+LOOSE_COPIES = 3
+"""Copies of each training text in which spans are written in looser ways."""
+MIN_SCORE = 0.5
+"""Mean share of the tags of an added span in the tag layer's scores, at least."""
 _SYMBOLS = " .-+@()_%:/,;'\"=#*$&|!?"
 SPANS = ArrayType(StructType([StructField("kind", StringType()), StructField("first", IntegerType()), StructField("last", IntegerType())]))
 
@@ -60,21 +64,80 @@ def _is_address(match: str) -> bool:
     return all(len(part) < 4 and int(part) <= 255 for part in parts)
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """`(kind, start, end)` in code points, by kind, then start; matches that fail a check are dropped."""
+def pattern_spans(text: str, check_cards: bool = True) -> list[Span]:
+    """`(kind, start, end)` in code points, by kind, then start; matches that fail a check are dropped.
+
+    Without `check_cards`, numbers written like a card's count whatever their check digit.
+    """
     out: list[Span] = []
     if "@" in text:
         out += _mail_spans(text)
     out += [("ip", *m.span()) for m in ADDRESS.finditer(text) if _is_address(m[0])]
     for m in CARD.finditer(text):
         digits = re.sub(r"[\x20-]", "", m[0])
-        if 13 <= len(digits) <= 19 and passes_luhn(digits):
+        if 13 <= len(digits) <= 19 and (not check_cards or passes_luhn(digits)):
             out.append(("card", *m.span()))
     if "+" in text:
         out += [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= sum(c.isdigit() for c in m[0]) <= 15]
     return out
 
 
+def is_plausible(kind: str, found: str) -> bool:
+    """Whether a loosely written span can be of its kind: its digits, or the address without its blanks."""
+    digits = re.sub("[^0-9]", "", found)
+    if kind == "email":
+        return any(True for _ in _mail_spans(re.sub(r"\s", "", found)))
+    if kind == "ip":
+        parts = re.findall("[0-9]+", found)
+        return len(parts) == 4 and _is_address(".".join(parts))
+    if kind == "card":
+        return 13 <= len(digits) <= 19 and passes_luhn(digits)
+    return 9 <= len(digits) <= 15
+
+
+def loose_form(kind: str, found: str, rng: np.random.Generator) -> str:
+    """Another way in which people write an address or number that a pattern found."""
+    pick = lambda *forms: forms[rng.integers(len(forms))]
+    if kind == "email":
+        name, host = found.split("@", 1)
+        return pick(f"{name} @ {host}", f"{name} @{host}", f"{name}@ {host}", f"{name} @ {host.replace('.', ' . ')}")
+    if kind == "ip":
+        return found.replace(".", pick("[.]", "(.)", " . ", ". "))
+    digits = re.sub("[^0-9]", "", found)
+    if kind == "card":
+        return pick(".", "/", "_", "  ", " - ").join(digits[k : k + 4] for k in range(0, len(digits), 4))
+    country, area, first, last = digits[:-10], digits[-10:-7], digits[-7:-4], digits[-4:]
+    return pick(
+        f"({area}) {first}-{last}", f"{area}-{first}-{last}", f"{area}.{first}.{last}", f"{area} {first} {last}",
+        f"00{country} {area} {first} {last}", f"+{country}.{area}.{first}.{last}", f"+{country}/{area}/{first}{last}",
+    )
+
+
+def look_alike(rng: np.random.Generator) -> str:
+    """A number that is no personal data: a date, a time, a sum, a version, a reference."""
+    a, b, c = (int(x) for x in rng.integers((1, 1, 1000), (13, 29, 999_999)))
+    forms = (f"20{b:02}-{a:02}-{b:02}", f"{b:02}.{a:02}.20{b:02}", f"{b:02}/{a:02}/20{b:02} {a:02}:{b:02}", f"20{b:02}-{a:02}-{b:02}T{a:02}:{b:02}:{b:02}",
+             f"{a},{c % 900 + 100},{b + 100}.{b:02}", f"{a}.{b}", f"v{a}.{b}.{a}", f"#{c}", f"{c}{c}", f"{c}-{b}", f"{a} {b} {c}", f"@{a}", f"{b} @ {a}.{b:02}")
+    return forms[rng.integers(len(forms))]
+
+
+def rewrite_spans(part: str, spans: list[Span], rng: np.random.Generator) -> tuple[str, list[Span]]:
+    """The text with each span written loosely or, one time in three, replaced by a look-alike, and its new spans."""
+    out, new, done = "", [], 0
+    for kind, a, b in sorted(spans, key=lambda s: s[1]):
+        if a < done:
+            continue
+        out += part[done:a]
+        if rng.random() < 1 / 3:
+            out += look_alike(rng)
+        else:
+            loose = loose_form(kind, part[a:b], rng)
+            new.append((kind, len(out), len(out) + len(loose)))
+            out += loose
+        done = b
+    return out + part[done:], new
+
+
 def _codes(text: str) -> np.ndarray:
     """Character classes: digits, letters by case, white space, each usual symbol, the rest."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -206,7 +269,7 @@ class Tagger:
         return out
 
     def spans(self, text: str, part: tuple[int, int], scores: np.ndarray) -> list[Span]:
-        """Spans on the best path through a stretch, with a mean tag probability of `MIN_SCORE` or more."""
+        """Spans on the best path through a stretch, with a mean share of `MIN_SCORE` or more."""
         path = _best_path(scores, self.weights["t"])
         sure = np.exp(scores - scores.max(1, keepdims=True))
         sure = (sure / sure.sum(1, keepdims=True))[np.arange(len(path)), path]
@@ -276,7 +339,7 @@ def fit_tagger(docs: DataFrame) -> Tagger | None:
         for batch in batches:
             rows = []
             for h, text in zip(batch.column("h").to_pylist(), batch.column("text").to_pylist()):
-                found = pattern_spans(text)
+                found = pattern_spans(text, check_cards=False)
                 for n, (a, b) in enumerate(stretches(text)[:4]):
                     b = min(b, a + WINDOW)
                     marks = [(k, max(s, a) - a, min(e, b) - a) for k, s, e in found if s < b and e > a]
@@ -291,12 +354,20 @@ def fit_tagger(docs: DataFrame) -> Tagger | None:
     rows = rows.orderBy("h", "n", "part").limit(SAMPLE_ROWS).collect()
     if not any(r["spans"] for r in rows):
         return None
-    codes, tags = np.zeros((len(rows), WINDOW), np.int64), np.zeros((len(rows), WINDOW), np.int64)
-    for k, r in enumerate(rows):
-        codes[k, : len(r["part"])] = _codes(r["part"])
-        for kind, a, b in (map(int, s.split(":")) for s in r["spans"].split(";") if s):
-            tags[k, a:b] = 2 + 2 * kind
-            tags[k, a] = 1 + 2 * kind
+    examples = []
+    for r in rows:
+        spans = [(KINDS[int(k)], int(a), int(b)) for k, a, b in (s.split(":") for s in r["spans"].split(";") if s)]
+        examples.append((r["part"], spans))
+    rng = np.random.default_rng(7)
+    # Spans that a window may have cut are left out of the loose copies.
+    whole = [(part, spans) for part, spans in examples if spans and all(0 < a and b < len(part) for _, a, b in spans)]
+    examples += [rewrite_spans(part, spans, rng) for part, spans in whole for _ in range(LOOSE_COPIES)]
+    codes, tags = np.zeros((len(examples), WINDOW), np.int64), np.zeros((len(examples), WINDOW), np.int64)
+    for k, (part, spans) in enumerate(examples):
+        codes[k, : min(len(part), WINDOW)] = _codes(part[:WINDOW])
+        for kind, a, b in (s for s in spans if s[1] < WINDOW):
+            tags[k, a:b] = 2 + 2 * KINDS.index(kind)
+            tags[k, a : a + 1] = 1 + 2 * KINDS.index(kind)
     tagger = Tagger.start()
     tagger.fit(codes, tags)
     return tagger
@@ -321,7 +392,7 @@ def find_spans(texts: list[str], tagger: Tagger | None) -> list[tuple[list[Span]
     scores = tagger.stretch_scores([_codes(texts[k][a:b]) for k, (a, b) in parts])
     for (k, part), score in zip(parts, scores):
         for span in tagger.spans(texts[k], part, score):
-            if not any(span[1] < b and span[2] > a for _, a, b in base[k]) and re.search("[0-9@]", texts[k][span[1] : span[2]]):
+            if not any(span[1] < b and span[2] > a for _, a, b in base[k]) and is_plausible(span[0], texts[k][span[1] : span[2]]):
                 out[k][1].append(span)
     return out
 
