@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 
 def _rebuild_list(like: pa.Array, values: pa.Array) -> pa.Array:
@@ -64,6 +64,20 @@ def exclusive_prefix_sums(lengths: pa.Array) -> pa.Array:
     return _rebuild_list(lengths, pa.array(out.astype("int32")))
 
 
+@arrow_udf(ArrayType(StructType().add("term", StringType()).add("tf", LongType())))
+def count_items(tokens: pa.Array) -> pa.Array:
+    """Per list, its distinct items with their number of occurrences."""
+    tokens = _as_array(tokens)
+    encoded = pc.dictionary_encode(tokens.flatten())
+    offsets = tokens.offsets.to_numpy()
+    rows = np.repeat(np.arange(len(tokens)), np.diff(offsets))
+    size = max(len(encoded.dictionary), 1)
+    found, counts = np.unique(rows * size + encoded.indices.to_numpy(), return_counts=True)
+    starts = np.searchsorted(found, np.arange(len(tokens) + 1) * size).astype(np.int32)
+    items = pa.StructArray.from_arrays([encoded.dictionary.take(pa.array(found % size)), pa.array(counts, pa.int64())], ["term", "tf"])
+    return pa.ListArray.from_arrays(pa.array(starts), items, mask=tokens.is_null())
+
+
 def make_word_mapper(fn: Callable[[str], str]) -> Callable[[Column], Column]:
     """Return ``tokens -> tokens`` applying ``fn`` once per distinct word of a batch."""
 

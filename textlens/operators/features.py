@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.functions.arrow_helpers import count_items
 from textlens.operators.arrays import explode_array
 from textlens.operators.ordinals import top_k, with_ordinal
 
@@ -45,6 +46,12 @@ def term_counts(df: DataFrame, key_col: str, terms_col: str) -> DataFrame:
     )
 
 
+def term_counts_by_row(df: DataFrame, key_col: str, terms_col: str) -> DataFrame:
+    """:func:`term_counts` for one row per key: each text is counted on its own, so tasks hold no table of counts."""
+    counted = df.select(key_col, count_items(F.col(terms_col)).alias("_counts"))
+    return explode_array(counted, F.col("_counts"), "_count", keep=[key_col]).select(key_col, "_count.term", "_count.tf")
+
+
 def document_frequency(df: DataFrame, key_col: str, terms_col: str) -> DataFrame:
     """``(term, df)``: rows (one per key) whose terms contain the term."""
     return (

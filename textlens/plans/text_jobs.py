@@ -12,7 +12,7 @@ from textlens.functions import text as T
 from textlens.functions.arrow_helpers import make_string_mapper
 from textlens.functions.porter import porter_stem
 from textlens.operators.arrays import explode_array, posexplode_array
-from textlens.operators.features import Vocabulary, document_frequency as doc_freq, term_counts
+from textlens.operators.features import Vocabulary, document_frequency as doc_freq, term_counts, term_counts_by_row
 from textlens.operators.lexicon import StopWords, stem_tokens
 from textlens.operators.spelling import correct_texts, find_typos, word_documents
 from textlens.plans.common import distinct_submissions, lemmatizer, normalized_lang, stop_words, table
@@ -206,7 +206,7 @@ def preprocess_texts(spark: SparkSession, data_dir: str, output_path: str | None
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each content term per submission."""
-    return term_counts(remove_stop_words(spark, data_dir), "submission_id", "content")
+    return term_counts_by_row(remove_stop_words(spark, data_dir), "submission_id", "content")
 
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
