@@ -239,7 +239,7 @@ def tf_idf(spark: SparkSession, data_dir: str, vocab: int = 500, min_df: int = 5
     subs = table(spark, data_dir, "submissions")
     n_docs = subs.where(F.col("text").isNotNull()).select("submission_id").distinct().count()
     docs = remove_stop_words(spark, data_dir).where(F.col("content").isNotNull())
-    tf = materialize(term_counts(docs, "submission_id", "content"))
+    tf = materialize(term_counts_by_row(docs, "submission_id", "content"))
     stats = tf.groupBy("term").agg(F.sum("tf").alias("n"), F.count(F.lit(1)).alias("df"))
     top = stats.orderBy(F.col("n").desc(), F.col("term").asc()).limit(vocab)
     idf = F.when(F.col("df") < min_df, F.lit(0.0)).otherwise(
