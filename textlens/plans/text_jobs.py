@@ -12,7 +12,7 @@ from textlens.functions import text as T
 from textlens.functions.arrow_helpers import make_string_mapper
 from textlens.functions.porter import porter_stem
 from textlens.operators.arrays import explode_array, posexplode_array
-from textlens.operators.features import Vocabulary, document_frequency as doc_freq, term_counts, term_counts_by_row
+from textlens.operators.features import Vocabulary, document_frequency as doc_freq, term_counts_by_row
 from textlens.operators.lexicon import StopWords, stem_tokens
 from textlens.operators.spelling import correct_texts, find_typos, word_documents
 from textlens.plans.common import distinct_submissions, lemmatizer, normalized_lang, stop_words, table
@@ -223,7 +223,7 @@ def count_vectorize(
     vocabulary is fitted from their totals and applied to them.
     """
     tok = _texts(spark, data_dir).select("submission_id", T.word_tokens(F.col("text")).alias("tokens"))
-    tf = materialize(term_counts(tok.where(F.col("tokens").isNotNull()), "submission_id", "tokens"))
+    tf = materialize(term_counts_by_row(tok.where(F.col("tokens").isNotNull()), "submission_id", "tokens"))
     path = vocabulary_path or work_dir(spark, "vocabulary")
     Vocabulary.fit_counts(tf, k).save(path)
     return Vocabulary.load(spark, path).transform_counts(tf, "submission_id")
