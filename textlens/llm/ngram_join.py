@@ -12,6 +12,9 @@ A group too large for one task is cut into blocks that a few members, the pivots
 all visit. Members found connected to one pivot are one component already, so only
 the rest still has to meet the other blocks. A large group of near copies thus costs
 time in proportion to its size.
+
+Documents that share several hubs would send their sets to each of them. So members that
+parity bits leave as possible links are gathered under one name before any set is sent.
 """
 
 from __future__ import annotations
@@ -188,9 +191,11 @@ def _links(docs: DataFrame, members: DataFrame, nodes: DataFrame, bits: DataFram
         return out.filter(pa.array(moved | np.array([x is not None for x in named], bool)))
 
     def pick(group: pa.Table) -> pa.Table:
-        return group.select(["hub", "low", "high", "key", "block", "pivot"]).filter(
-            pa.array(_plausible(group["size"].to_numpy(), group["bits"].to_pylist(), percent))
-        )
+        label = _plausible(group["size"].to_numpy(), group["bits"].to_pylist(), percent)
+        least = np.full(len(label), np.iinfo(np.int64).max)
+        np.minimum.at(least, label, group["key"].to_numpy())
+        kept = group.select(["hub", "low", "high", "key", "block", "pivot", "free", "size"]).append_column("near", pa.array(least[label]))
+        return kept.filter(pa.array(np.bincount(label, minlength=len(label))[label] > 1))
 
     wanted = members.select("key").distinct().join(nodes, "key").select("node", "key", "size")
     wanted = materialize(wanted.join(bits, ["node", "key"]))
@@ -199,7 +204,8 @@ def _links(docs: DataFrame, members: DataFrame, nodes: DataFrame, bits: DataFram
     def compared(placed: DataFrame) -> DataFrame:
         # Parity bits rule out most members before any set of n-grams is sent.
         rows = placed.join(wanted.select("key", "size", "bits"), "key").groupBy("hub", "low", "high")
-        placed = materialize(rows.applyInArrow(pick, "hub long, low int, high int, key long, block int, pivot boolean"))
+        picked = "hub long, low int, high int, key long, block int, pivot boolean, free boolean, size long, near long"
+        placed = materialize(_gathered(materialize(rows.applyInArrow(pick, picked))))
         chosen = placed.select("key").distinct().join(wanted, "key").select(F.col("node").alias("doc_id")).distinct()
         texts = docs.join(bounded_broadcast(materialize(chosen)), "doc_id")
         sets = texts.select("doc_id", "text").mapInArrow(sets_of, "node long, key long, tokens binary")
@@ -213,8 +219,8 @@ def _links(docs: DataFrame, members: DataFrame, nodes: DataFrame, bits: DataFram
     pivot = (F.col("blocks") > 1) & F.array_contains("pivots", F.col("key"))
     placed = members.join(materialize(groups), "hub").select("hub", "key", "blocks", pivot.alias("pivot"))
     visits = F.when(F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block_of(F.col("blocks"))))
-    within = placed.select("hub", "key", "pivot", F.explode(visits).alias("low"))
-    links = compared(within.select("hub", "key", "pivot", "low", F.col("low").alias("high"), F.lit(0).alias("block")))
+    within = placed.select("hub", "key", "pivot", (F.col("blocks") <= 1).alias("free"), F.explode(visits).alias("low"))
+    links = compared(within.select("hub", "key", "pivot", "free", "low", F.col("low").alias("high"), F.lit(0).alias("block")))
 
     # The members connected to the pivot that has most need not meet each other again.
     counts = links.where("pivot is not null").groupBy("hub", "pivot").agg(F.count("*").alias("n"))
@@ -229,13 +235,30 @@ def _links(docs: DataFrame, members: DataFrame, nodes: DataFrame, bits: DataFram
     meets = F.sequence(F.lit(0), F.col("open") - 1 + F.when(F.col("settled"), 0).otherwise(F.col("done")))
     across = several.join(rest.where("open > 0"), "hub").select("hub", "key", block.alias("block"), F.explode(meets).alias("with"))
     across = materialize(across.select(
-        "hub", "key", F.lit(False).alias("pivot"), F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block"
+        "hub", "key", F.lit(False).alias("pivot"), F.lit(True).alias("free"),
+        F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block",
     ))
     if not across.isEmpty():
         links = links.union(compared(across))
     return links.select("a", "b")
 
 
+def _gathered(picked: DataFrame) -> DataFrame:
+    """Members by the groups to compare them in, each once a group.
+
+    Free members with the same `near` meet in one group, whichever hubs and blocks they
+    come from, unless it would be larger than a block. The others stay where they are.
+    """
+    sizes = picked.where("free").select("near", "key", "size").distinct().groupBy("near").agg(F.sum("size").alias("total"))
+    fitting = sizes.where(F.col("total") <= BLOCK_SHINGLES).select("near", F.lit(True).alias("fits"))
+    placed, moves = picked.join(fitting, "near", "left"), F.col("free") & F.col("fits").isNotNull()
+    return placed.select(
+        F.when(moves, F.col("near")).otherwise(F.col("hub")).alias("hub"),
+        *(F.when(moves, F.lit(-1)).otherwise(F.col(c)).alias(c) for c in ("low", "high")),
+        "key", F.when(moves, F.lit(0)).otherwise(F.col("block")).alias("block"), "pivot",
+    ).distinct()
+
+
 def _packed(tokens: np.ndarray) -> bytes:
     """A sorted set in about three quarters of its bytes: steps from token to token, by byte place."""
     steps = np.diff(tokens, prepend=0)
@@ -254,13 +277,13 @@ def _parity_bits(tokens: np.ndarray) -> bytes:
 
 
 def _plausible(sizes: np.ndarray, bits: list[bytes], percent: int) -> np.ndarray:
-    """Which sets may be similar to another one of the group.
+    """For each set the index of one set, the same for all that may be linked directly or through others.
 
     A token that only one of two sets holds changes one bit at most, so the bits
     that differ bound the overlap from above. Maps of twice the places fold to the
     shorter ones; sets whose maps differ more in length are too unlike in size.
     """
-    found, lengths = np.zeros(len(sizes), bool), np.array([len(b) for b in bits])
+    label, lengths = np.arange(len(sizes)), np.array([len(b) for b in bits])
     for length in np.unique(lengths):
         own, longer = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
         table = np.frombuffer(b"".join(bits[k] for k in own), np.uint64).reshape(len(own), -1)
@@ -275,9 +298,9 @@ def _plausible(sizes: np.ndarray, bits: list[bytes], percent: int) -> np.ndarray
             both = sizes[one] + sizes[others[near]]
             differing = np.bitwise_count(table[k] ^ table[k + 1 :][near]).sum(axis=1, dtype=np.int64)
             near = others[near[(100 + percent) * (both - differing) >= 2 * percent * both]]
-            if len(near):
-                found[one] = found[near] = True
-    return found
+            if (label[near] != label[one]).any():
+                label[np.isin(label, label[near])] = label[one]
+    return label
 
 
 def _connect(sets: list[np.ndarray], block: np.ndarray, percent: int) -> np.ndarray:
