@@ -329,14 +329,19 @@ class SentimentModel:
             return joined.withColumn("_n", F.col("_w").isNotNull().cast("long"))
         found = lookup.totals(feats.select(key_col, "_features"), "_features")
         rows = found.select(key_col, "units", "known", F.posexplode_outer("open").alias("_pos", "_hash"))
+        # Only a text's first row carries what is known of the text; the others stay small in the shuffle.
+        is_first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+        rows = rows.select(
+            key_col, "_pos", "_hash", F.when(is_first, F.col("units").isNull()).alias("_null"),
+            *(F.when(is_first, F.col(c)).alias(c) for c in ("units", "known")),
+        )
         # Texts with nothing left to join are spread by their key instead of meeting in one task.
         joined = rows.withColumn("_hash", F.coalesce("_hash", F.xxhash64(key_col))).join(lookup.rest, "_hash", "left")
         rest = F.when(F.col("_pos").isNotNull(), F.col("_rest"))
-        is_first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
-        return joined.select(
-            key_col, "_pos", F.col("units").isNull().alias("_null"),
-            (F.coalesce(rest, F.lit(0)) + F.when(is_first, F.coalesce("units", F.lit(0))).otherwise(0)).alias("_w"),
-            (rest.isNotNull().cast("long") + F.when(is_first, F.col("known")).otherwise(0)).alias("_n"),
+        return joined.where(is_first | rest.isNotNull()).select(
+            key_col, "_pos", "_null",
+            (F.coalesce(rest, F.lit(0)) + F.coalesce("units", F.lit(0))).alias("_w"),
+            (rest.isNotNull().cast("long") + F.coalesce("known", F.lit(0))).alias("_n"),
         )
 
     def predictions(

@@ -17,10 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-FILTER_WORD_BITS = 21
-"""The filter has 2**21 words of 64 bits (16 MB). A fuller filter lets more features through to the join."""
+FILTER_BITS_A_FEATURE = 12
+"""So large at least is the filter for each feature in it; about one unknown feature in a hundred then passes."""
+MAX_FILTER_WORDS = 1 << 23
+"""Most words of 64 bits in the filter (64 MB). From 45 million features on, a fuller filter lets more through to the join."""
 MAX_SEEN = 10_000
 """Features seen more often than this in training count as equally frequent."""
+MARKS = (0, 6, 12)
+"""A feature sets one bit of its word for each of these parts of its hash."""
 UNKNOWN, IN_REST = -(1 << 62) - 1, -(1 << 62)
 """Stand for the weight of a feature that the table lacks, and of one that passed the filter."""
 
@@ -50,9 +54,14 @@ class WeightLookup:
         known, units = (common[c].to_numpy() for c in ("_hash", "_rest"))
         order = np.argsort(known)
         rest = rows.where(F.col("_seen") < least).select("_hash", "_rest")
-        word = F.shiftrightunsigned("_hash", 64 - FILTER_WORD_BITS).alias("word")
-        marked = rest.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, cast(_hash & 63 as int))")).alias("bits")).toArrow()
-        bits = np.zeros(1 << FILTER_WORD_BITS, np.int64)
+        n_rest = sum(size["n"] for size in sizes if size["_seen"] < least)
+        n_words = 1 << 10
+        while n_words < min(n_rest * FILTER_BITS_A_FEATURE / 64, MAX_FILTER_WORDS):
+            n_words *= 2
+        word = F.shiftrightunsigned("_hash", _word_shift(n_words)).alias("word")
+        marks = " | ".join(f"shiftleft(1L, cast(shiftright(_hash, {s}) & 63 as int))" for s in MARKS)
+        marked = rest.groupBy(word).agg(F.bit_or(F.expr(marks)).alias("bits")).toArrow()
+        bits = np.zeros(n_words, np.int64)
         bits[marked["word"].to_numpy()] = marked["bits"].to_numpy()
         return cls(weights.sparkSession.sparkContext.broadcast((known[order], units[order], bits)), rest)
 
@@ -107,9 +116,17 @@ def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), offsets - offsets[0]
 
 
+def _word_shift(n_words: int) -> int:
+    """The first bits of a hash, less so many at its end, number its word in the filter."""
+    return 65 - n_words.bit_length()
+
+
 def _find(wanted: np.ndarray, known: np.ndarray, units: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    words = bits[wanted.view(np.uint64) >> np.uint64(64 - FILTER_WORD_BITS)]
-    found = np.where((words >> (wanted & 63)) & 1, IN_REST, UNKNOWN)
+    words = bits[wanted.view(np.uint64) >> np.uint64(_word_shift(len(bits)))]
+    passed = np.ones(len(wanted), bool)
+    for shift in MARKS:
+        passed &= (words >> ((wanted >> shift) & 63)) & 1 == 1
+    found = np.where(passed, IN_REST, UNKNOWN)
     if len(known):
         place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
         found = np.where(known[place] == wanted, units[place], found)

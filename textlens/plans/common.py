@@ -121,9 +121,11 @@ def scored_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def make() -> str:
-        subs = distinct_submissions(spark, data_dir, *SCORED_COLUMNS)
+        subs = table(spark, data_dir, "submissions").select(*SCORED_COLUMNS)
         path = work_dir(spark, "scored-distinct-submissions")
-        sentiment_model(spark, data_dir).score(subs, "submission_id").write.parquet(path)
+        # Copies go once the scores are joined: the rows then lie by id, and texts are shuffled only once.
+        scored = sentiment_model(spark, data_dir).score(subs, "submission_id").dropDuplicates(["submission_id"])
+        scored.write.parquet(path)
         return path
 
     names = ("submissions", "training_texts", "lemma_dict")
