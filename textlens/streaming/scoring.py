@@ -53,11 +53,10 @@ def score_stream(
     table = KeyedTable(spark, output, key="submission_id", order_col="received_at")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("submission_id", "received_at", "text").dropDuplicates(["submission_id"])
-        scored = model.score(rows, "submission_id").select(
-            "submission_id", "received_at", "score", "sentiment",
-            F.when(F.col("text").isNull(), F.lit("no_text")).otherwise(F.lit("ok")).alias("status"),
-        )
+        status = F.when(F.col("text").isNull(), F.lit("no_text")).otherwise(F.lit("ok")).alias("status")
+        rows = batch.select("submission_id", "received_at", status)
+        scored = rows.dropDuplicates(["submission_id"]).join(model.predictions(batch, "submission_id"), "submission_id", "left")
+        scored = scored.select("submission_id", "received_at", "score", "sentiment", "status")
         table.merge(scored, batch_id=f"{batch_id:012d}")
 
     writer = submission_stream(spark, source, files_per_batch, glob).writeStream.foreachBatch(
