@@ -20,11 +20,12 @@ parity bits leave as possible links are gathered under one name before any set i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from textlens.llm.byte_arrays import lower_ascii, mix, text_pieces, window_hashes, word_bounds, word_hashes
@@ -41,6 +42,8 @@ TOKEN_MASK = (1 << 48) - 1
 Two n-grams that agree by chance only add a candidate, which the comparison of whole sets rules out."""
 PIVOTS = 8
 """So many members of a group of several blocks visit every block."""
+PLACES_AT_ONCE = 500_000
+"""About so many members of groups are compared at a time; each time reads the texts again, but makes sets of its members only."""
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -201,16 +204,25 @@ def _links(docs: DataFrame, members: DataFrame, nodes: DataFrame, bits: DataFram
     wanted = materialize(wanted.join(bits, ["node", "key"]))
     sized = wanted.select("key", "size")
 
+    links_schema = "a long, b long, hub long, key long, pivot long"
+
     def compared(placed: DataFrame) -> DataFrame:
         # Parity bits rule out most members before any set of n-grams is sent.
         rows = placed.join(wanted.select("key", "size", "bits"), "key").groupBy("hub", "low", "high")
         picked = "hub long, low int, high int, key long, block int, pivot boolean, free boolean, size long, near long"
         placed = materialize(_gathered(materialize(rows.applyInArrow(pick, picked))))
-        chosen = placed.select("key").distinct().join(wanted, "key").select(F.col("node").alias("doc_id")).distinct()
+        # Every group lies in one slice. A slice's places are few enough for every task to hold them.
+        slices = placed.count() // PLACES_AT_ONCE + 1
+        slice_of = F.pmod(F.xxhash64("hub", "low", "high"), F.lit(slices))
+        found = [sets_by_group(placed.where(slice_of == k)).applyInArrow(compare, links_schema) for k in range(slices)]
+        return materialize(reduce(DataFrame.union, found))
+
+    def sets_by_group(places: DataFrame) -> GroupedData:
+        chosen = places.select("key").distinct().join(wanted, "key").select(F.col("node").alias("doc_id")).distinct()
         texts = docs.join(bounded_broadcast(materialize(chosen)), "doc_id")
         sets = texts.select("doc_id", "text").mapInArrow(sets_of, "node long, key long, tokens binary")
-        grouped = placed.join(sets, "key").groupBy("hub", "low", "high")
-        return materialize(grouped.applyInArrow(compare, "a long, b long, hub long, key long, pivot long"))
+        # The places come to the sets, so that sets are shuffled once, straight to their groups.
+        return sets.join(bounded_broadcast(places), "key").groupBy("hub", "low", "high")
 
     blocks = lambda size: F.coalesce(F.ceil(F.sum(size) / BLOCK_SHINGLES), F.lit(0)).cast("int")
     block_of = lambda count: F.pmod(F.xxhash64("key"), F.greatest(count, F.lit(1))).cast("int")
